@@ -73,13 +73,16 @@ def add_returns(df: DataFrame, price: str, key="isin", order="date", simple: str
 
 
 def fill_calendar(df: DataFrame, value: str, key: str = "isin", date: str = "date",
-                  raw: str = "raw_price", filled: str = "price") -> DataFrame:
+                  raw: str = "raw_price", filled: str = "price", day_only=()) -> DataFrame:
     """Every calendar day from a series' first to its last date, both included.
 
     ``raw`` is the day's value (null when there was no row), ``filled`` the most
-    recent non-null value on or before the day. Each observed row is expanded up
-    to the day before the next observation, so no calendar join is needed.
+    recent non-null value on or before the day. Columns in ``day_only`` keep
+    their value on observed days and are null on added days. Each observed row
+    is expanded up to the day before the next observation, so no calendar join
+    is needed.
     """
+    day_only = list(day_only)
     w = _w(key, date)
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     staged = df.select(
@@ -88,6 +91,7 @@ def fill_calendar(df: DataFrame, value: str, key: str = "isin", date: str = "dat
         F.col(value).alias("__v"),
         F.last(value, ignorenulls=True).over(running).alias("__ff"),
         F.coalesce(F.date_sub(F.lead(date).over(w), 1), F.col(date)).alias("__until"),
+        *day_only,
     )
     days = staged.select(
         key,
@@ -95,12 +99,15 @@ def fill_calendar(df: DataFrame, value: str, key: str = "isin", date: str = "dat
         F.col(date).alias("__obs"),
         "__v",
         "__ff",
+        *day_only,
     )
+    observed = F.col("__day") == F.col("__obs")
     return days.select(
         key,
         F.col("__day").alias(date),
-        F.when(F.col("__day") == F.col("__obs"), F.col("__v")).alias(raw),
+        F.when(observed, F.col("__v")).alias(raw),
         F.col("__ff").alias(filled),
+        *[F.when(observed, F.col(c)).alias(c) for c in day_only],
     )
 
 
