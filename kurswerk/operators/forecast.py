@@ -137,6 +137,9 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_forecasts(train: DataFrame, key: str = "isin", value: str = "price") -> DataFrame:
     """One fitted model row per series of ``train`` (``key, date, value``)."""
+    from kurswerk.session import ship_package
+
+    ship_package(train.sparkSession)
     rows = train.where(F.col(value).isNotNull()).select(
         F.col(key).alias("isin"), "date", F.col(value).cast("double").alias("price")
     )

@@ -61,6 +61,9 @@ def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.Struc
 
     Returns the ``keep`` columns followed by the parser's ``fields``.
     """
+    from kurswerk.session import ship_package
+
+    ship_package(df.sparkSession)
     in_cols = list(dict.fromkeys(keep + [html_col]))
     src = df.select(*in_cols)
     out_schema = T.StructType([src.schema[c] for c in keep] + list(fields.fields))

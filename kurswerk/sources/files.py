@@ -125,6 +125,15 @@ def read_snapshot_csvs(spark: SparkSession, folder: str, pattern: str = "*_xetra
     return df.select(snapshot_id_from_path(F.col("_metadata.file_path")).alias("snapshot_id"), "isin", "stock")
 
 
+def write_snapshot_csvs(df: DataFrame, folder: str, suffix: str = "_xetra.csv") -> list[str]:
+    """Write every snapshot of ``df`` as its own CSV file; returns the paths.
+
+    Only the distinct snapshot ids (one per crawl run) reach the driver.
+    """
+    ids = sorted(r[0] for r in df.select("snapshot_id").distinct().collect())
+    return [write_snapshot_csv(df.where(F.col("snapshot_id") == i), folder, i, suffix) for i in ids]
+
+
 def write_stage(df: DataFrame, folder: str, partition_col: str = "snapshot_id") -> None:
     """Write a pipeline stage partitioned by snapshot; rewriting a snapshot
     replaces only that snapshot's partition."""
@@ -165,29 +174,36 @@ def append_articles(df: DataFrame, path: str) -> None:
 
 
 # ------------------------------------------------------------------ saved pages
-@F.pandas_udf(T.StringType())
-def _decode_any(content: pd.Series, charset: pd.Series) -> pd.Series:
-    return pd.Series(
-        [None if b is None else bytes(b).decode(cs, errors="replace") for b, cs in zip(content, charset)]
-    )
+_BOMS = ((b"\xef\xbb\xbf", "utf-8"), (b"\xff\xfe", "utf-16-le"), (b"\xfe\xff", "utf-16-be"))
 
 
-def decode_bytes(content: Column, charset: Column) -> Column:
-    """Decode bytes: UTF-8 natively, other charsets (such as windows-1252,
-    which Spark's ``decode`` does not accept) in a vectorised Python UDF."""
-    return F.when(F.lower(charset).isin("utf-8", "utf8"), F.decode(content, "UTF-8")).otherwise(
-        _decode_any(content, charset)
-    )
+def _sniff_decode(raw: bytes, charset: str) -> str:
+    """Decode one saved page: a byte-order mark wins over the declared charset
+    (as in HTML encoding sniffing), otherwise ``charset`` is used."""
+    for bom, name in _BOMS:
+        if raw.startswith(bom):
+            return raw[len(bom):].decode(name, errors="replace")
+    return raw.decode(charset, errors="replace")
+
+
+@F.pandas_udf(T.StringType())
+def _decode_pages(content: pd.Series, charset: pd.Series) -> pd.Series:
+    return pd.Series([None if b is None else _sniff_decode(bytes(b), cs) for b, cs in zip(content, charset)])
 
 
 def read_saved_pages(spark: SparkSession, folder: str, charsets: dict[str, str] | None = None,
-                     default_charset: str = "UTF-8", glob: str = "*.html") -> DataFrame:
+                     default_charset: str = "utf-8", glob: str = "*.html") -> DataFrame:
     """A folder of saved HTML files → ``pages(url, status, html)``, one row per file.
 
     ``charsets`` maps file-name patterns (SQL ``LIKE``) to a charset; the first
-    matching pattern wins, others use ``default_charset``. ``url`` is the file
-    name and ``status`` is 200, as a saved page is a successful capture.
+    matching pattern wins, others use ``default_charset``; a byte-order mark
+    overrides both. ``url`` is the file name and ``status`` is 200, as a saved
+    page is a successful capture. Decoding runs in a vectorised UDF because
+    Spark's ``decode`` accepts only a few charsets (not windows-1252).
     """
+    from kurswerk.session import ship_package
+
+    ship_package(spark)
     raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     charset = F.lit(default_charset)
@@ -196,5 +212,5 @@ def read_saved_pages(spark: SparkSession, folder: str, charsets: dict[str, str]
     return raw.select(
         name.alias("url"),
         F.lit(200).alias("status"),
-        decode_bytes(F.col("content"), charset).alias("html"),
+        _decode_pages(F.col("content"), charset).alias("html"),
     )

@@ -129,3 +129,18 @@ def tick_stream_daily_close(spark: SparkSession, data_dir: str, work_dir: str |
         f"{work_dir}/landed", f"{work_dir}/checkpoint", f"{work_dir}/daily_close",
     )
     return read_daily_close(spark, f"{work_dir}/daily_close")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+TICK_STREAM_DEDUP_SQL = """
+SELECT DISTINCT tick_id, isin, ts, price, size, received_at,
+  (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 60 AS late
+FROM trade_ticks
+"""
+
+TICK_STREAM_DAILY_CLOSE_SQL = """
+SELECT isin, CAST(ts AS DATE) AS date,
+  arg_max(price, (ts, tick_id)) FILTER (WHERE price IS NOT NULL) AS close,
+  count(*) AS trades, sum(size) AS volume
+FROM (SELECT DISTINCT * FROM trade_ticks) GROUP BY isin, CAST(ts AS DATE)
+"""
