@@ -18,7 +18,8 @@ sample than a straight line. One group (series) is fitted per Python task with
 NumPy; the result is one row per series with its parameters by name.
 
 Prediction and components are native column expressions over that row, so
-they run in the JVM. The 80% interval adds the 10% and 90% quantiles of the
+they run in the JVM; the parameter map is flattened to columns once per
+series before it meets the (many) dates. The 80% interval adds the 10% and 90% quantiles of the
 training residuals to the prediction; beyond the last training date it widens
 with the square root of the horizon. Results are deterministic.
 """
@@ -147,14 +148,38 @@ def fit_forecasts(train: DataFrame, key: str = "isin", value: str = "price") ->
     return fitted.withColumnRenamed("isin", key) if key != "isin" else fitted
 
 
+def param_names() -> list[str]:
+    """Every parameter name a fitted model can hold, in a fixed order."""
+    names = ["m", "k", "t0", "t_scale", "resid_q10", "resid_q90"]
+    for j in range(MAX_CHANGEPOINTS):
+        names += [f"delta_{j}", f"cp_{j}"]
+    for name, (_, order, _) in SEASONALITIES.items():
+        for k in range(1, order + 1):
+            names += [f"{name}_sin_{k}", f"{name}_cos_{k}"]
+    return names
+
+
+def flat_models(models: DataFrame, key: str = "isin") -> DataFrame:
+    """One column ``__p_<name>`` per parameter (0 where the model lacks it).
+
+    Map lookups scan the map, so they are done once per series here rather
+    than once per predicted row; prediction then reads plain columns.
+    """
+    cols = [
+        (F.col("params")[n] if n == "t_scale" else F.coalesce(F.col("params")[n], F.lit(0.0))).alias(f"__p_{n}")
+        for n in param_names()
+    ]
+    return models.select(key, "last_date", *cols)
+
+
 def _p(name: str) -> Column:
-    return F.coalesce(F.col("params")[name], F.lit(0.0))
+    return F.col(f"__p_{name}")
 
 
 def component_columns(date_col: str = "date") -> dict[str, Column]:
-    """Trend and seasonal parts as expressions over a joined ``params`` map."""
+    """Trend and seasonal parts as expressions over the columns of :func:`flat_models`."""
     t = F.unix_date(F.col(date_col)).cast("double")
-    s = (t - _p("t0")) / F.col("params")["t_scale"]
+    s = (t - _p("t0")) / _p("t_scale")
     trend = _p("m") + _p("k") * s
     for j in range(MAX_CHANGEPOINTS):
         trend = trend + _p(f"delta_{j}") * F.greatest(s - _p(f"cp_{j}"), F.lit(0.0))
@@ -170,7 +195,7 @@ def component_columns(date_col: str = "date") -> dict[str, Column]:
 
 def predict(models: DataFrame, dates: DataFrame, key: str = "isin") -> DataFrame:
     """``yhat`` with an 80% interval for each ``(key, date)`` of ``dates``."""
-    joined = dates.join(models.select(key, "last_date", "params"), key)
+    joined = dates.join(flat_models(models, key), key)
     parts = component_columns()
     yhat = parts["trend"] + parts["monthly"] + parts["weekly"] + parts["yearly"]
     horizon = F.greatest(F.datediff("date", "last_date"), F.lit(0)).cast("double")
@@ -186,6 +211,6 @@ def predict(models: DataFrame, dates: DataFrame, key: str = "isin") -> DataFrame
 
 
 def components(models: DataFrame, dates: DataFrame, key: str = "isin") -> DataFrame:
-    joined = dates.join(models.select(key, "params"), key)
+    joined = dates.join(flat_models(models, key), key)
     parts = component_columns()
     return joined.select(key, "date", *[c.alias(n) for n, c in parts.items()])
