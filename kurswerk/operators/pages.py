@@ -7,7 +7,7 @@ latest status-200 capture with a body (ties: the larger ``capture_id``).
 The parsing pass runs a per-page parser from :mod:`kurswerk.operators.parsers`
 over Arrow batches (``mapInArrow``): each page is parsed once and only the
 extracted fields leave the Python worker. The pass is narrow, so raw HTML is
-never shuffled. The usable capture is picked *after* the pass with a
+not shuffled, except to spread a scan with fewer splits than cores. The usable capture is picked *after* the pass with a
 ``max_by`` aggregate over the small extracted rows, which aggregates partially
 on the map side; retries are a small share of captures, so parsing them costs
 less than shuffling bodies.
@@ -55,6 +55,23 @@ def resolve(captures: DataFrame) -> DataFrame:
     return out.withColumn("needs_capture", F.col("chosen_capture_id").isNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python pass at least one input partition per core.
+
+    A scan is split by Parquet row groups, so a table written as a few large
+    row groups arrives as a few partitions, and a narrow Python pass over it
+    would use a few cores however large the cluster. Only then the (already
+    filtered and projected) rows are spread round-robin over the default
+    parallelism; a scan with enough splits is left as it is and not shuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.StructType,
              keep: list[str], html_col: str = "html") -> DataFrame:
     """Apply ``parse`` to every ``html_col`` value in Arrow batches.
@@ -65,7 +82,7 @@ def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.Struc
 
     ship_package(df.sparkSession)
     in_cols = list(dict.fromkeys(keep + [html_col]))
-    src = df.select(*in_cols)
+    src = spread(df.select(*in_cols))
     out_schema = T.StructType([src.schema[c] for c in keep] + list(fields.fields))
     arrow_schema = to_arrow_schema(out_schema)
     names = [f.name for f in fields.fields]

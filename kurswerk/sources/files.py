@@ -59,9 +59,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "o
     """Write ``df`` as CSV with a header, overwriting ``path``.
 
     ``single_file`` writes one part file (for small exports meant to be
-    handed on as one file); large outputs should pass ``False``.
+    handed on as one file); large outputs should pass ``False``. The rows are
+    moved to one partition by a shuffle rather than ``coalesce(1)``, which
+    would pull the computation before it into a single task as well.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
