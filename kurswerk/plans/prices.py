@@ -178,6 +178,8 @@ def asof_inflation(spark: SparkSession, data_dir: str, direction: str = "nearest
 
 
 def asof_inflation_backward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end prices with the latest CPI month on or before each date, so no
+    rate is taken from a month after the price (no look-ahead)."""
     return asof_inflation(spark, data_dir, "backward")
 
 
@@ -319,6 +321,12 @@ r AS (
 SELECT isin, date, price, cpi_date, inflation_rate FROM r WHERE rn = 1
 """
 
+ASOF_INFLATION_BACKWARD_SQL = f"""
+WITH m AS ({MONTH_END_VALUES_SQL}), c AS ({INFLATION_TABLE_SQL})
+SELECT m.isin, m.date, m.price, c.date AS cpi_date, c.inflation_rate
+FROM m ASOF LEFT JOIN c ON m.date >= c.date
+"""
+
 MONTHLY_REAL_RETURNS_SQL = f"""
 WITH a AS ({ASOF_INFLATION_SQL}),
 l AS (SELECT *, lag(price) OVER (PARTITION BY isin ORDER BY date) AS q FROM a),

@@ -84,6 +84,35 @@ def history_of(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def changes_of(snapshots: DataFrame) -> DataFrame:
+    """ISINs that entered or left each snapshot, as rows.
+
+    One row per snapshot and distinct ISIN that is ``entered`` (absent from the
+    snapshot with the next smaller id; every ISIN of the first snapshot) or
+    ``left`` (present in that previous snapshot, absent from this one), with
+    the previous snapshot id. Per snapshot the counts equal ``n_new`` and
+    ``n_gone`` of :func:`history_of`. The snapshot-id table has one row per
+    crawl run; Spark broadcasts it only while its measured size is small.
+    """
+    pairs = snapshots.select("snapshot_id", "isin").distinct()
+    order = Window.orderBy("snapshot_id")
+    links = pairs.select("snapshot_id").distinct().select(
+        "snapshot_id",
+        F.lag("snapshot_id").over(order).alias("previous_snapshot_id"),
+        F.lead("snapshot_id").over(order).alias("__next"),
+    )
+    carried = pairs.join(links.select("snapshot_id", "__next"), "snapshot_id").where(
+        F.col("__next").isNotNull()
+    ).select(F.col("__next").alias("snapshot_id"), "isin", F.lit(True).alias("__in_prev"))
+    both = pairs.withColumn("__in_this", F.lit(True)).join(carried, ["snapshot_id", "isin"], "full")
+    change = F.when(F.col("__in_this") & F.col("__in_prev").isNull(), "entered").when(
+        F.col("__in_prev") & F.col("__in_this").isNull(), "left"
+    )
+    out = both.select("snapshot_id", "isin", change.alias("change")).where(F.col("change").isNotNull())
+    out = out.join(links.select("snapshot_id", "previous_snapshot_id"), "snapshot_id")
+    return out.select("snapshot_id", "previous_snapshot_id", "isin", "change")
+
+
 def sample_of(latest: DataFrame, n: int = 5, seed: str = "0") -> DataFrame:
     """A repeatable sample: one row per ISIN (smallest stock), ordered by
     ``md5(seed || isin)`` then ISIN, first ``n`` rows (a distributed top-k)."""
@@ -105,6 +134,11 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_of(_snapshots(spark, data_dir))
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, the ISINs that entered or left since the previous one."""
+    return changes_of(_snapshots(spark, data_dir))
+
+
 def clean_instrument_snapshots(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Cleaned snapshot rows, written as a stage partitioned by snapshot and read back."""
     stage_dir = stage_dir or fresh_dir(spark, "instruments-clean")
@@ -158,6 +192,19 @@ SELECT i.snapshot_id,
 FROM ids i
 """
 
+SNAPSHOT_CHANGES_SQL = """
+WITH p AS (SELECT DISTINCT snapshot_id, isin FROM instrument_snapshots),
+ids AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS previous_snapshot_id
+        FROM (SELECT DISTINCT snapshot_id FROM p))
+SELECT i.snapshot_id, i.previous_snapshot_id, p.isin, 'entered' AS change
+FROM ids i JOIN p ON p.snapshot_id = i.snapshot_id
+WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.snapshot_id = i.previous_snapshot_id AND q.isin = p.isin)
+UNION ALL
+SELECT i.snapshot_id, i.previous_snapshot_id, q.isin, 'left' AS change
+FROM ids i JOIN p q ON q.snapshot_id = i.previous_snapshot_id
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.snapshot_id = i.snapshot_id AND p.isin = q.isin)
+"""
+
 CLEAN_INSTRUMENT_SNAPSHOTS_SQL = """
 SELECT snapshot_id, isin, stock,
   split_part(stock, chr(10), 1) AS name,
