@@ -7,7 +7,8 @@ latest status-200 capture with a body (ties: the larger ``capture_id``).
 The parsing pass runs a per-page parser from :mod:`kurswerk.operators.parsers`
 over Arrow batches (``mapInArrow``): each page is parsed once and only the
 extracted fields leave the Python worker. The pass is narrow, so raw HTML is
-not shuffled, except to spread a scan with fewer splits than cores. The usable capture is picked *after* the pass with a
+not shuffled, except to spread a scan with fewer splits than cores
+(:func:`spread`). The usable capture is picked *after* the pass with a
 ``max_by`` aggregate over the small extracted rows, which aggregates partially
 on the map side; retries are a small share of captures, so parsing them costs
 less than shuffling bodies.
@@ -63,6 +64,8 @@ def spread(df: DataFrame) -> DataFrame:
     would use a few cores however large the cluster. Only then the (already
     filtered and projected) rows are spread round-robin over the default
     parallelism; a scan with enough splits is left as it is and not shuffled.
+    Meant for scans with filters and projections: counting the partitions of
+    a plan with exchanges would run its earlier stages.
     """
     if df.isStreaming:
         return df
@@ -82,7 +85,7 @@ def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.Struc
 
     ship_package(df.sparkSession)
     in_cols = list(dict.fromkeys(keep + [html_col]))
-    src = spread(df.select(*in_cols))
+    src = df.select(*in_cols)
     out_schema = T.StructType([src.schema[c] for c in keep] + list(fields.fields))
     arrow_schema = to_arrow_schema(out_schema)
     names = [f.name for f in fields.fields]
@@ -106,7 +109,7 @@ def parse_usable(captures: DataFrame, url_pattern: str, parse, fields: T.StructT
     Returns ``url``, ``capture_id``, ``carry`` columns and the parsed fields.
     """
     carry = carry or []
-    pages = usable(captures).where(is_kind(url_pattern))
+    pages = spread(usable(captures).where(is_kind(url_pattern)))
     parsed = run_pass(pages, parse, fields, ["url", "capture_id", "fetched_at", *carry])
     value_cols = ["capture_id", *carry, *[f.name for f in fields.fields]]
     picked = parsed.groupBy("url").agg(

@@ -20,7 +20,7 @@ from kurswerk.operators import pages as pg
 from kurswerk.operators.parsers import OVERVIEW_FIELDS, parse_news_overview
 from kurswerk.plans.instruments import details_of
 from kurswerk.plans.snapshots import good_capture_urls
-from kurswerk.session import fresh_dir, ship_package
+from kurswerk.session import fresh_dir, materialize, ship_package
 from kurswerk.sources import files
 from kurswerk.sources.tables import read_table
 
@@ -80,9 +80,13 @@ def instrument_news_links(captures: DataFrame) -> DataFrame:
 
 
 def index_of(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(news index, overviews without pagination) from all captures."""
-    pages = overview_pages(captures)
-    instruments = instrument_news_links(captures)
+    """(news index, overviews without pagination) from all captures.
+
+    The parsed overview and instrument rows are used by several joins below;
+    they are materialized once so no page is parsed twice.
+    """
+    pages = materialize(overview_pages(captures))
+    instruments = materialize(instrument_news_links(captures))
     overviews = instruments.join(pages.select(F.col("url").alias("overview_url"), "has_pagination",
                                               "pagination_hrefs"), "overview_url")
     links = page_links_of(overviews.select(F.col("overview_url").alias("url"), "pagination_hrefs"))
