@@ -85,8 +85,8 @@ def index_of(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     The parsed overview and instrument rows are used by several joins below;
     they are materialized once so no page is parsed twice.
     """
-    pages = materialize(overview_pages(captures))
-    instruments = materialize(instrument_news_links(captures))
+    pages = materialize(overview_pages(captures), "news-overviews")
+    instruments = materialize(instrument_news_links(captures), "news-links")
     overviews = instruments.join(pages.select(F.col("url").alias("overview_url"), "has_pagination",
                                               "pagination_hrefs"), "overview_url")
     links = page_links_of(overviews.select(F.col("overview_url").alias("url"), "pagination_hrefs"))

@@ -31,14 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder under the shared
+    checkpoint folder and return it read back, cutting its lineage.
 
     Used for small derived tables (parsed page fields, link lists) that a plan
-    reads several times, so the work behind them is not redone per use.
+    reads several times, so the work behind them is not redone per use. A
+    written table takes one pass; an eager ``checkpoint()`` would compute the
+    rows once to count them and again to save them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
