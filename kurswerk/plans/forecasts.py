@@ -113,3 +113,21 @@ def forecast_history_compare(spark: SparkSession, data_dir: str, cutoff: str = p
         "isin", "date", F.col("price").alias("y"), "yhat", "yhat_lower", "yhat_upper",
         (F.col("date") >= F.lit(cutoff).cast("date")).alias("forecast"),
     )
+
+
+def forecast_components_history(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
+                                periods: int = 365) -> DataFrame:
+    """Trend and seasonal parts of each instrument's forecast over its training
+    dates and the next ``periods`` days, beside the actual price of each date
+    (null where none is known) and their sum ``yhat``; ``forecast`` flags dates
+    on or after the cutoff. This is the table behind a components chart."""
+    models = fitted_models(spark, data_dir, cutoff)
+    dates = pr.future_dates_of(_train(spark, data_dir, cutoff), periods).select("isin", "date")
+    parts = fc.components(models, dates)
+    actual = pr.time_split(spark, data_dir, cutoff).select("isin", "date", F.col("price").alias("y"))
+    out = parts.join(actual, ["isin", "date"], "left")
+    yhat = F.col("trend") + F.col("monthly") + F.col("weekly") + F.col("yearly")
+    return out.select(
+        "isin", "date", "y", "trend", "monthly", "weekly", "yearly", yhat.alias("yhat"),
+        (F.col("date") >= F.lit(cutoff).cast("date")).alias("forecast"),
+    )

@@ -53,3 +53,19 @@ def test_components_add_up(spark):
         total = r.trend + r.monthly + r.weekly + r.yearly
         assert abs(total - r.yhat) <= 1e-9 * max(1.0, abs(r.yhat))
         assert r.yearly == 0.0
+
+
+def test_components_history_matches_history_compare(spark, data_root):
+    import os
+
+    from kurswerk.plans import forecasts
+
+    odd = os.path.join(data_root, "odd")
+    parts = forecasts.forecast_components_history(spark, odd)
+    compare = forecasts.forecast_history_compare(spark, odd).select("isin", "date", F.col("yhat").alias("p"), F.col("y").alias("y2"))
+    rows = parts.join(compare, ["isin", "date"]).collect()
+    assert rows
+    for r in rows:
+        assert (r.y is None and r.y2 is None) or r.y == r.y2
+        assert r.p is not None and abs(r.yhat - r.p) <= 1e-9 * max(1.0, abs(r.p))
+        assert abs(r.trend + r.monthly + r.weekly + r.yearly - r.yhat) <= 1e-9 * max(1.0, abs(r.yhat))
