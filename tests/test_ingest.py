@@ -131,3 +131,31 @@ def test_stream_restart_keeps_each_link_once(spark, data_dir, tmp_dir):
     run()
     emitted = [r.link_article for r in sa.read_emitted(spark, f"{work}/emitted").collect()]
     assert len(emitted) == len(set(emitted)) == 3
+
+
+def test_news_index_reads_listed_pages_only(spark, tmp_dir):
+    from kurswerk.plans import news
+
+    folder = os.path.join(tmp_dir, "news")
+    os.makedirs(folder)
+    lone = '<div class="news news--item-with-media"><a class="news__card" href="">z</a></div>'
+    rows = [
+        _capture(1, "/suche?q=XXB000000001", 0, html=_instrument("XXB000000001")),
+        _capture(2, "/suche?q=XXA000000001", 0, html=_instrument("XXA000000001")),
+        _capture(3, "/news/1", 1, html=OVERVIEW),
+        _capture(4, "/news/1?p=1", 1, html=OVERVIEW + lone),
+        _capture(5, "/news/1?p=2", 1, html=OVERVIEW),  # only named by the dropped "next" link
+        _capture(6, "/suche?q=XXC000000001", 0,
+                 html='<a class="display-none-md font-whitespace-nowrap-md" href="/news/7">News</a>'),
+        _capture(7, "/news/7", 1, html=lone),  # an overview without pagination
+    ]
+    _write_captures(folder, "page_captures.parquet", rows)
+    index = news.news_index_build(spark, folder).collect()
+    got = sorted((r.isin, r.page_url, r.card_pos, r.link_article) for r in index)
+    page = BASE + "/news/1?p=1"
+    expected = []
+    for isin in ("XXA000000001", "XXB000000001"):
+        expected += [(isin, page, 0, BASE + "/artikel/a-1"), (isin, page, 1, BASE + "/artikel/b-2"), (isin, page, 2, "")]
+    assert got == sorted(expected)
+    lonely = news.unpaginated_news_pages(spark, folder).collect()
+    assert [(r.page_url, r.isin, r.n_cards) for r in lonely] == [(BASE + "/news/7", "XXC000000001", 1)]
