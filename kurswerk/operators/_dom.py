@@ -92,6 +92,15 @@ class Element:
                 parts.append(node.value)
         return sep.join(parts)
 
+    def is_inside(self, ancestor: "Element") -> bool:
+        """Whether ``ancestor`` is a proper ancestor (detached subtrees are not inside)."""
+        node = self.parent
+        while node is not None:
+            if node is ancestor:
+                return True
+            node = node.parent
+        return False
+
     def remove(self) -> None:
         if self.parent is not None:
             self.parent.children.remove(self)

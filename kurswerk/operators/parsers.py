@@ -184,6 +184,28 @@ ARTICLE_FIELDS = T.StructType(
 )
 
 
+def _remove_divs(container: Element, classes, remove_all: bool) -> None:
+    """For each class value in order, delete the first ``div`` of ``container``
+    whose class attribute equals it (every such ``div`` with ``remove_all``).
+
+    Candidates are collected in one walk; a candidate inside a subtree removed
+    by an earlier rule is no longer in the container and is skipped, so the
+    result is the same as searching again after each removal.
+    """
+    wanted = {c: [] for c in classes}
+    for e in container.iter():
+        if e.tag == "div":
+            hits = wanted.get(e.attrs.get("class"))
+            if hits is not None:
+                hits.append(e)
+    for cls in classes:
+        for hit in wanted[cls]:
+            if hit.is_inside(container):
+                hit.remove()
+                if not remove_all:
+                    break
+
+
 def parse_article(html: str | None, removal_classes=REMOVAL_CLASSES, remove_all: bool = False) -> dict:
     """Headline, teaser, time text and cleaned body of an article page.
 
@@ -211,10 +233,7 @@ def parse_article(html: str | None, removal_classes=REMOVAL_CLASSES, remove_all:
     container = root.find("div", lambda e: e.attrs.get("id") == "news-container")
     content_html = body_text = None
     if container is not None:
-        for cls in removal_classes:
-            hits = container.find_all("div", lambda e, c=cls: e.class_is(c))
-            for hit in hits if remove_all else hits[:1]:
-                hit.remove()
+        _remove_divs(container, removal_classes, remove_all)
         content_html = container.html()
         body_text = container.text()
     return {
