@@ -181,6 +181,49 @@ class _Builder(HTMLParser):
         self._append(Text(data, "decl"))
 
 
+class _TextCollector(HTMLParser):
+    """Element text of a document without building the tree.
+
+    Keeps only the names of open elements, with the same rules as the tree
+    builder, so the text (and its chunks) equals ``parse(markup).text(sep)``.
+    """
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open: list[str] = []
+        self.parts: list[str] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in VOID_TAGS:
+            self.open.append(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        # the tree builder opens and at once closes the element: no net change
+        pass
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i] == tag:
+                del self.open[i:]
+                return
+
+    def handle_data(self, data):
+        if not (self.open and self.open[-1] in RAW_TEXT_TAGS):
+            self.parts.append(data)
+
+
+def text_of(markup: str, sep: str = "") -> str:
+    """Descendant text of a whole document joined by ``sep``; comments,
+    scripts and styles left out. Never raises on bad markup."""
+    collector = _TextCollector()
+    try:
+        collector.feed(markup)
+        collector.close()
+    except Exception:  # the tokenizer gives up on some garbage; keep what it read
+        pass
+    return sep.join(collector.parts)
+
+
 def parse(markup: str) -> Element:
     """Parse a document or fragment into a tree; never raises on bad markup."""
     builder = _Builder()

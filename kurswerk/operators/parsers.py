@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from kurswerk.operators._dom import Element, parse
+from kurswerk.operators._dom import Element, parse, text_of
 
 # Classes of article-body widgets and adverts removed before the body is
 # stored, in the order they are applied; the last one is an empty class
@@ -255,7 +255,7 @@ TEXT_FIELDS = T.StructType([T.StructField("text", T.StringType())])
 
 def markup_text(markup: str | None, sep: str = "") -> dict:
     """Element text of a markup fragment; ``sep`` is put at each tag boundary."""
-    return {"text": None if markup is None else parse(markup).text(sep)}
+    return {"text": None if markup is None else text_of(markup, sep)}
 
 
 def markup_text_spaced(markup: str | None) -> dict:
