@@ -51,12 +51,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``kurswerk`` importable by Python workers (once per session).
+    """Make ``kurswerk`` importable by Python workers of a local session (once).
 
     Functions of the page-parsing pass and the model fit run on executors and
     are pickled by reference to this package.
     """
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        # on a cluster the package is deployed with the job (``--py-files`` or
+        # an installed wheel); nothing is staged in a machine-local folder
+        return
     key = f"{sc.applicationId}"
     if key in _SHIPPED:
         return
