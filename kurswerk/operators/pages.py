@@ -75,16 +75,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.StructType,
-             keep: list[str], html_col: str = "html") -> DataFrame:
+def run_pass(df: DataFrame, parse: Callable[[str | None], dict] | dict[str, Callable[[str | None], dict]],
+             fields: T.StructType, keep: list[str], html_col: str = "html", by: str | None = None) -> DataFrame:
     """Apply ``parse`` to every ``html_col`` value in Arrow batches.
 
-    Returns the ``keep`` columns followed by the parser's ``fields``.
+    Returns the ``keep`` columns followed by the parser's ``fields``. With
+    ``by``, ``parse`` maps each value of that column to its parser, and the
+    fields a parser does not return are null.
     """
     from kurswerk.session import ship_package
 
     ship_package(df.sparkSession)
-    in_cols = list(dict.fromkeys(keep + [html_col]))
+    in_cols = list(dict.fromkeys(keep + [html_col] + ([by] if by else [])))
     src = df.select(*in_cols)
     out_schema = T.StructType([src.schema[c] for c in keep] + list(fields.fields))
     arrow_schema = to_arrow_schema(out_schema)
@@ -92,15 +94,26 @@ def run_pass(df: DataFrame, parse: Callable[[str | None], dict], fields: T.Struc
 
     def apply(batches):
         for batch in batches:
-            parsed = [parse(h) for h in batch.column(html_col).to_pylist()]
+            pages = batch.column(html_col).to_pylist()
+            if by is None:
+                parsed = [parse(h) for h in pages]
+            else:
+                parsed = [parse[k](h) for k, h in zip(batch.column(by).to_pylist(), pages)]
             arrays = [batch.column(c) for c in keep]
             for name in names:
-                arrays.append(pa.array([p[name] for p in parsed], type=arrow_schema.field(name).type))
+                arrays.append(pa.array([p.get(name) for p in parsed], type=arrow_schema.field(name).type))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return src.mapInArrow(apply, out_schema)
 
 
+def _latest_per_url(parsed: DataFrame, value_cols: list[str]) -> DataFrame:
+    picked = parsed.groupBy("url").agg(
+        F.max_by(F.struct(*value_cols), latest_order()).alias("__p")
+    )
+    return picked.select("url", *[F.col("__p")[c].alias(c) for c in value_cols])
+
+
 def parse_usable(captures: DataFrame, url_pattern: str, parse, fields: T.StructType,
                  carry: list[str] | None = None) -> DataFrame:
     """Parse the usable captures of one page kind; one row per URL.
@@ -111,11 +124,29 @@ def parse_usable(captures: DataFrame, url_pattern: str, parse, fields: T.StructT
     carry = carry or []
     pages = spread(usable(captures).where(is_kind(url_pattern)))
     parsed = run_pass(pages, parse, fields, ["url", "capture_id", "fetched_at", *carry])
-    value_cols = ["capture_id", *carry, *[f.name for f in fields.fields]]
-    picked = parsed.groupBy("url").agg(
-        F.max_by(F.struct(*value_cols), latest_order()).alias("__p")
-    )
-    return picked.select("url", *[F.col("__p")[c].alias(c) for c in value_cols])
+    return _latest_per_url(parsed, ["capture_id", *carry, *[f.name for f in fields.fields]])
+
+
+def parse_usable_kinds(captures: DataFrame, kinds: dict) -> DataFrame:
+    """Parse the usable captures of several page kinds in one pass over the
+    captures; one row per URL.
+
+    ``kinds`` maps a kind name to ``(url_pattern, parse, fields)``; a URL
+    takes the first kind whose pattern it matches, and field names must
+    differ between kinds. Returns ``url``, ``capture_id``, ``kind`` and every
+    kind's fields (null for the other kinds). Reading the large ``html``
+    column once serves all kinds.
+    """
+    kind = None
+    for name, (pattern, _, _) in kinds.items():
+        kind = (F.when(is_kind(pattern), name) if kind is None else kind.when(is_kind(pattern), name))
+    all_fields = [f for _, _, fields in kinds.values() for f in fields.fields]
+    if len({f.name for f in all_fields}) != len(all_fields):
+        raise ValueError("field names of the page kinds must differ")
+    pages = spread(usable(captures).where(kind.isNotNull())).withColumn("kind", kind)
+    parsers = {name: parse for name, (_, parse, _) in kinds.items()}
+    parsed = run_pass(pages, parsers, T.StructType(all_fields), ["url", "capture_id", "fetched_at", "kind"], by="kind")
+    return _latest_per_url(parsed, ["capture_id", "kind", *[f.name for f in all_fields]])
 
 
 def site_base(url: str = "url") -> Column:

@@ -29,7 +29,11 @@ def searched_isin(url="url"):
 
 def details_of(captures: DataFrame) -> DataFrame:
     """One row per instrument page URL with its parsed details."""
-    pages = pg.parse_usable(captures, pg.INSTRUMENT_URL, parse_instrument, DETAIL_FIELDS)
+    return details_from(pg.parse_usable(captures, pg.INSTRUMENT_URL, parse_instrument, DETAIL_FIELDS))
+
+
+def details_from(pages: DataFrame) -> DataFrame:
+    """Details of parsed instrument pages (``url`` and the fields of ``parse_instrument``)."""
     identifiers = last_wins_map(split_label_value("badges"))
     out = pages.select(
         "url",

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from kurswerk.functions.text import absolute_link, repair_encoding
 from kurswerk.operators import pages as pg
-from kurswerk.operators.parsers import OVERVIEW_FIELDS, parse_news_overview
-from kurswerk.plans.instruments import details_of
+from kurswerk.operators.parsers import DETAIL_FIELDS, OVERVIEW_FIELDS, parse_instrument, parse_news_overview
+from kurswerk.plans.instruments import details_from, details_of
 from kurswerk.plans.snapshots import good_capture_urls
 from kurswerk.session import fresh_dir, materialize, ship_package
 from kurswerk.sources import files
@@ -75,18 +75,35 @@ def cards_of(pages: DataFrame, empty_link: bool = False) -> DataFrame:
 
 def instrument_news_links(captures: DataFrame) -> DataFrame:
     """Searched ISIN and news overview URL of every instrument page with a news link."""
-    d = details_of(captures).where(F.col("news_link").isNotNull())
+    return news_links_from(details_of(captures))
+
+
+def news_links_from(details: DataFrame) -> DataFrame:
+    d = details.where(F.col("news_link").isNotNull())
     return d.select("url", F.col("searched_isin").alias("isin"), F.col("news_link").alias("overview_url"))
 
 
+def index_pages(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed overview pages, instrument news links), from one parsing pass
+    over the captures written once as a table, so each page is read and
+    parsed once however often the index joins use it."""
+    kinds = {
+        "news": (pg.NEWS_URL, parse_news_overview, OVERVIEW_FIELDS),
+        "instrument": (pg.INSTRUMENT_URL, parse_instrument, DETAIL_FIELDS),
+    }
+    parsed = materialize(pg.parse_usable_kinds(captures, kinds), "news-index-pages")
+    pages = parsed.where(F.col("kind") == "news").select("url", "capture_id", *OVERVIEW_FIELDS.fieldNames())
+    details = parsed.where(F.col("kind") == "instrument").select("url", "capture_id", *DETAIL_FIELDS.fieldNames())
+    return pages, news_links_from(details_from(details))
+
+
 def index_of(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(news index, overviews without pagination) from all captures.
 
     The parsed overview and instrument rows are used by several joins below;
-    they are materialized once so no page is parsed twice.
+    they come from one pass written once (:func:`index_pages`).
     """
-    pages = materialize(overview_pages(captures), "news-overviews")
-    instruments = materialize(instrument_news_links(captures), "news-links")
+    pages, instruments = index_pages(captures)
     overviews = instruments.join(pages.select(F.col("url").alias("overview_url"), "has_pagination",
                                               "pagination_hrefs"), "overview_url")
     links = page_links_of(overviews.select(F.col("overview_url").alias("url"), "pagination_hrefs"))
