@@ -2,9 +2,10 @@
 
 The backtest splits each series at a cutoff, fits one model per series on the
 training days, predicts the next days and sets the held-out prices beside the
-predictions. The fitted model table and the predictions are written to the
-shared checkpoint folder and read back, so the expensive per-series fit runs
-once even though several outputs use it, and lineage stays short.
+predictions. The split, the fitted model table and the predictions are written to the
+shared checkpoint folder and read back, so the price pipeline and the
+per-series fit run once even though several outputs use them, and lineage
+stays short.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from kurswerk.operators import forecast as fc
 from kurswerk.operators.decompose import seasonal_decompose
 from kurswerk.plans import prices as pr
-from kurswerk.session import fresh_dir, ship_package
+from kurswerk.session import fresh_dir, materialize, ship_package
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = 7) -> DataFrame:
@@ -24,54 +25,57 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = 7)
     return seasonal_decompose(filled.select("isin", "date", "price"), "price", "isin", "date", period)
 
 
-def _train(spark, data_dir, cutoff):
-    return pr.time_split(spark, data_dir, cutoff).where(F.col("split") == "train")
+def split_table(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF) -> DataFrame:
+    """The train/test split, written once: fitting, the dates to predict and
+    the held-out rows all read it, so the price pipeline runs once."""
+    return materialize(pr.time_split(spark, data_dir, cutoff), "forecast-split")
+
+
+def _train_of(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == "train")
+
+
+def models_of(split: DataFrame, persist: bool = True) -> DataFrame:
+    """Fit one model per series on the training rows; by default the model
+    table is written and read back, so the fit runs once for all its uses."""
+    ship_package(split.sparkSession)
+    models = fc.fit_forecasts(_train_of(split))
+    return materialize(models, "forecast-models") if persist else models
 
 
 def fitted_models(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
                   persist: bool = True) -> DataFrame:
     """Fit and (by default) write the model table, returning it read back."""
-    ship_package(spark)
-    models = fc.fit_forecasts(_train(spark, data_dir, cutoff))
-    if not persist:
-        return models
-    path = fresh_dir(spark, "forecast-models")
-    models.write.mode("overwrite").parquet(path)
-    return spark.read.schema(fc.FIT_SCHEMA).parquet(path)
+    return models_of(pr.time_split(spark, data_dir, cutoff), persist)
 
 
 def fit_forecasts(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF) -> DataFrame:
     return fitted_models(spark, data_dir, cutoff, persist=False)
 
 
-def _predictions(spark, data_dir, periods, cutoff, models=None):
-    models = models if models is not None else fitted_models(spark, data_dir, cutoff)
-    dates = pr.future_dates_of(_train(spark, data_dir, cutoff), periods)
+def predictions_of(split: DataFrame, models: DataFrame, periods: int) -> DataFrame:
+    dates = pr.future_dates_of(_train_of(split), periods)
     return fc.predict(models, dates.select("isin", "date"))
 
 
 def predict_forecasts(spark: SparkSession, data_dir: str, periods: int = 30,
                       cutoff: str = pr.DEFAULT_CUTOFF) -> DataFrame:
-    return _predictions(spark, data_dir, periods, cutoff)
+    split = split_table(spark, data_dir, cutoff)
+    return predictions_of(split, models_of(split), periods)
 
 
 def forecast_components(spark: SparkSession, data_dir: str, periods: int = 30,
                         cutoff: str = pr.DEFAULT_CUTOFF) -> DataFrame:
-    models = fitted_models(spark, data_dir, cutoff)
-    dates = pr.future_dates_of(_train(spark, data_dir, cutoff), periods)
-    return fc.components(models, dates.select("isin", "date"))
-
-
-def _written(spark, df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    split = split_table(spark, data_dir, cutoff)
+    dates = pr.future_dates_of(_train_of(split), periods)
+    return fc.components(models_of(split), dates.select("isin", "date"))
 
 
 def backtest_of(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
                 periods: int = 30) -> DataFrame:
-    test = pr.time_split(spark, data_dir, cutoff).where(F.col("split") == "test")
-    preds = _written(spark, _predictions(spark, data_dir, periods, cutoff), "forecast-predictions")
+    split = split_table(spark, data_dir, cutoff)
+    preds = materialize(predictions_of(split, models_of(split), periods), "forecast-predictions")
+    test = split.where(F.col("split") == "test")
     return test.join(preds, ["isin", "date"], "left").select(
         "isin", "date", F.col("price").alias("y"), "yhat", "yhat_lower", "yhat_upper"
     )
@@ -93,7 +97,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAU
                       periods: int = 30) -> DataFrame:
     """Held-out prices beside 30-day predictions and bounds; also writes the
     error summary per instrument next to the model table."""
-    bt = _written(spark, backtest_of(spark, data_dir, cutoff, periods), "forecast-backtest")
+    bt = materialize(backtest_of(spark, data_dir, cutoff, periods), "forecast-backtest")
     error_summary_of(bt).write.mode("overwrite").parquet(fresh_dir(spark, "forecast-errors"))
     return bt
 
@@ -106,9 +110,9 @@ def forecast_error_summary(spark: SparkSession, data_dir: str, cutoff: str = pr.
 def forecast_history_compare(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
                              periods: int = 365) -> DataFrame:
     """All actual prices beside a 365-day forecast; ``forecast`` flags the test period."""
-    actual = pr.time_split(spark, data_dir, cutoff)
-    preds = _predictions(spark, data_dir, periods, cutoff)
-    out = actual.join(preds, ["isin", "date"], "left")
+    split = split_table(spark, data_dir, cutoff)
+    preds = predictions_of(split, models_of(split), periods)
+    out = split.join(preds, ["isin", "date"], "left")
     return out.select(
         "isin", "date", F.col("price").alias("y"), "yhat", "yhat_lower", "yhat_upper",
         (F.col("date") >= F.lit(cutoff).cast("date")).alias("forecast"),
@@ -121,10 +125,10 @@ def forecast_components_history(spark: SparkSession, data_dir: str, cutoff: str
     dates and the next ``periods`` days, beside the actual price of each date
     (null where none is known) and their sum ``yhat``; ``forecast`` flags dates
     on or after the cutoff. This is the table behind a components chart."""
-    models = fitted_models(spark, data_dir, cutoff)
-    dates = pr.future_dates_of(_train(spark, data_dir, cutoff), periods).select("isin", "date")
-    parts = fc.components(models, dates)
-    actual = pr.time_split(spark, data_dir, cutoff).select("isin", "date", F.col("price").alias("y"))
+    split = split_table(spark, data_dir, cutoff)
+    dates = pr.future_dates_of(_train_of(split), periods).select("isin", "date")
+    parts = fc.components(models_of(split), dates)
+    actual = split.select("isin", "date", F.col("price").alias("y"))
     out = parts.join(actual, ["isin", "date"], "left")
     yhat = F.col("trend") + F.col("monthly") + F.col("weekly") + F.col("yearly")
     return out.select(
