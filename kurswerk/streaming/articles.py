@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from kurswerk.functions.text import repair_encoding
 from kurswerk.operators import pages as pg
 from kurswerk.operators.parsers import ARTICLE_FIELDS, parse_article
-from kurswerk.plans.articles import STORE_COLUMNS
+from kurswerk.plans.articles import FETCH_BROADCAST_MAX_ROWS, STORE_COLUMNS
 from kurswerk.sources.files import path_exists
 from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA, SCHEMAS
 
 
-def counting_captures(batch: DataFrame) -> DataFrame:
-    """Usable article captures of a batch, parsed; ``error`` is null for those
-    that yield a headline and a teaser."""
-    pages = pg.usable(batch).where(pg.is_kind(pg.ARTICLE_URL))
+def counting_captures(pages: DataFrame) -> DataFrame:
+    """Usable article captures, parsed; ``error`` is null for those that yield
+    a headline and a teaser."""
     p = pg.run_pass(pages, parse_article, ARTICLE_FIELDS, ["url", "capture_id", "fetched_at"])
     error = F.when(F.col("headline").isNull(), "no_headline").when(F.col("teaser").isNull(), "no_teaser")
     return p.select(
@@ -37,17 +36,30 @@ def counting_captures(batch: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, store: DataFrame, assigned: DataFrame, emitted_path: str) -> None:
+    """One micro-batch: parse only captures of links neither stored nor
+    emitted, and append the earliest counting capture of each new link.
+
+    Known links are removed on narrow columns first; the remaining captures
+    are then fetched by ``capture_id`` through a broadcast whose row count is
+    checked (a shuffle join beyond it), so pages of stored links are not
+    parsed and the markup is not shuffled.
+    """
     spark = batch.sparkSession
-    parsed = counting_captures(batch)
-    ok = parsed.where(F.col("error").isNull())
+    pages = pg.usable(batch).where(pg.is_kind(pg.ARTICLE_URL))
+    known = store.select("link_article")
+    if path_exists(spark, emitted_path):
+        done = spark.read.schema(ARTICLE_STORE_SCHEMA).parquet(emitted_path).select("link_article")
+        known = known.unionByName(done)
+    keys = pages.select("url", "capture_id").join(
+        known.select(F.col("link_article").alias("url")), "url", "left_anti"
+    ).select("capture_id")
+    if keys.count() <= FETCH_BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+    ok = counting_captures(pages.join(keys, "capture_id", "left_semi")).where(F.col("error").isNull())
     first = ok.groupBy("url").agg(
         F.min_by(F.struct("timestamp", "headline", "teaser", "content_html"), F.struct("fetched_at", "capture_id")).alias("a")
     )
     rows = first.select(F.col("url").alias("link_article"), "a.*")
-    rows = rows.join(store.select("link_article"), "link_article", "left_anti")
-    if path_exists(spark, emitted_path):
-        done = spark.read.schema(ARTICLE_STORE_SCHEMA).parquet(emitted_path).select("link_article")
-        rows = rows.join(done, "link_article", "left_anti")
     rows = rows.join(assigned, "link_article", "left").select(*STORE_COLUMNS)
     rows.write.mode("append").parquet(emitted_path)
 
