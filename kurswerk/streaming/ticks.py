@@ -47,7 +47,9 @@ def land_batch(batch: DataFrame, landed_path: str, late_after: int = LATE_AFTER_
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["tick_id"]).withColumn("late", delay_seconds() > late_after)
     rows = rows.withColumn("date", F.to_date("ts")).select(*LANDED_SCHEMA.fieldNames())
-    dates = _dates_of(rows)
+    # resends repeat the whole row, so the raw batch touches the same dates;
+    # reading them there avoids running the dedup shuffle twice
+    dates = _dates_of(batch.select(F.to_date("ts").alias("date")))
     if not dates:
         return []
     if path_exists(spark, landed_path):
