@@ -119,9 +119,9 @@ def index_of(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unpaginated_of(captures: DataFrame) -> DataFrame:
-    pages = overview_pages(captures)
+    pages, instruments = index_pages(captures)
     firsts = pages.where(F.col("url").rlike(r"/news/[^/?#]+$"))
-    named = instrument_news_links(captures).groupBy(F.col("overview_url").alias("url")).agg(
+    named = instruments.groupBy(F.col("overview_url").alias("url")).agg(
         F.min_by("isin", F.col("url")).alias("isin")
     )
     linked = page_links_of(firsts).select(F.col("page_url").alias("url")).distinct()
