@@ -95,9 +95,15 @@ def _asof_single(left: DataFrame, r: DataFrame, on: str, payload: list[str], dir
     """
     w = Window.orderBy("__rd")
     r = r.select("__rd", *payload, F.lag("__rd").over(w).alias("__prev"), F.lead("__rd").over(w).alias("__next"))
+    # one pass over the right rows gives the exact size of the expanded table
+    # and the first and last right dates
+    start, end = _cover(direction, F.col("__prev"), F.col("__rd"), F.col("__next"), F.col("__rd"), F.col("__rd"))
+    n_days, first, last = r.agg(
+        F.coalesce(F.sum(F.size(F.sequence(start, end))), F.lit(0)), F.min("__rd"), F.max("__rd")
+    ).first()
     days = _expand(r, [], payload, direction, F.col("__rd"), F.col("__rd"), "__d_match")
     days = days.select("__day", "__d_match", *[F.col(c).alias(f"__d_{c}") for c in payload])
-    if days.count() <= BROADCAST_MAX_ROWS:
+    if n_days <= BROADCAST_MAX_ROWS:
         days = F.broadcast(days)
     edges = r.where(F.col("__prev").isNull() | F.col("__next").isNull())
     edges = edges.select(F.explode(F.array_distinct(F.array(
@@ -108,8 +114,6 @@ def _asof_single(left: DataFrame, r: DataFrame, on: str, payload: list[str], dir
         edges = edges.where(F.col("__edge") == "hi")
     elif direction == "forward":
         edges = edges.where(F.col("__edge") == "lo")
-    first = r.select(F.min("__rd")).scalar()
-    last = r.select(F.max("__rd")).scalar()
     edge_key = F.when(F.col(on) < first, F.lit("lo")).when(F.col(on) > last, F.lit("hi"))
     tagged = left.withColumn("__edge_key", edge_key)
     out = tagged.join(days, F.col(on) == F.col("__day"), "left").join(
