@@ -10,7 +10,7 @@ As the statistics are frozen, the probabilities of all contexts are worked out
 once, and following the longest known context is a walk through a table. Many
 pieces of text walk at once, so a pass over a text costs two lookups a byte.
 
-Only letters are looked at. Counts come from about ``SAMPLE_PER_LANGUAGE`` texts of each language, picked
+Counts come from about ``SAMPLE_PER_LANGUAGE`` texts of each language, picked
 evenly by a hash of their id; every text is scored whole.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurswerk.llm.text_arrays import text_slices
@@ -156,11 +156,6 @@ class Model:
         return result
 
 
-def letters(text: str) -> Column:
-    """Lower-case letters with single spaces for all else, so digits, symbols and layout tell nothing."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
-
-
 def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
     """Learn from rows of ``doc_id``, ``lang`` and ``text``; rows without text or language are ignored.
     None if nothing is left to learn from."""
@@ -169,7 +164,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     shares = known.groupBy(F.col("lang").alias("_lang")).agg((sample_per_language / F.count("*")).alias("_share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = known.join(shares, F.col("lang") == F.col("_lang")).where(place < F.col("_share"))
-    counts = sample.select("lang", letters("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
+    counts = sample.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
         return None
@@ -209,7 +204,7 @@ def with_language(rows: DataFrame, model: Model | None, text: str = "text") -> D
         return rows.select(*others, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     schema = rows.select(*others, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.select(letters(text).alias("_text"), readable.alias("_readable"), *others).mapInArrow(identify, schema)
+    return rows.select(F.lower(text).alias("_text"), readable.alias("_readable"), *others).mapInArrow(identify, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

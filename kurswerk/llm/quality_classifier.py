@@ -185,3 +185,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out")
     scored = with_quality(documents.select("doc_id", held_out, "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``documents`` that are more likely good than bad, with all their columns.
+
+    The classifier learns from all labels of the folder's own ``documents``, as an
+    earlier filter may have removed the bad examples from the rows given here.
+    """
+    model = fit_classifier(labelled_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+    scored = with_quality(documents.select(F.struct("*").alias("document"), "text"), model)
+    return scored.where("score >= 0.5").select("document.*")

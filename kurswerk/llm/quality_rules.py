@@ -197,3 +197,9 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("stratum"), "text")
     judged = judge(documents, read_table(spark, data_dir, "labels"))
     return judged.select("doc_id", *_STATISTICS, "base_failed", "kept", F.col("stratum").alias("lang"), "oddity", "cutoff")
+
+
+def keep_sound_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``documents`` that the rules keep, with all their columns."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.col("lang").alias("stratum"), "text")
+    return judge(rows, read_table(spark, data_dir, "labels")).where("kept").select("document.*")

@@ -106,6 +106,12 @@ class RangeHash:
         inverse = _powers(len(self.sums), inverse=True)
         return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
+    def windows(self, width: int) -> np.ndarray:
+        """The hash of every window of ``width`` bytes, in order of position."""
+        if len(self.sums) <= width:
+            return self.sums[:0]
+        return mix((self.sums[width:] - self.sums[:-width]) * _powers(len(self.sums), inverse=True)[:-width])
+
 
 def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]``, one after the other."""
@@ -116,5 +122,6 @@ def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
 
 def sums_by_run(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values[first[i] : first[i + 1]]``; empty runs give 0."""
-    sums = np.concatenate([[0], np.cumsum(values)])
+    sums = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=sums[1:])
     return sums[first[1:]] - sums[first[:-1]]
