@@ -149,7 +149,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.join(needed, "doc_id", "left_semi").select("doc_id", "text")
+    # one plan for every size: a broadcast that only small inputs allow would hide what this join moves
+    texts = documents.join(needed.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
     sets = materialize(texts.mapInArrow(_sets, "id long, shingles array<int>"), "shingles")
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
