@@ -17,7 +17,7 @@ def isin_is_valid(c) -> Column:
     and a check digit passing the Luhn test on the letter-expanded digits
     (A=10 … Z=35)."""
     col = _c(c)
-    shaped = col.rlike(r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$")
+    shaped = col.rlike(r"\A[A-Z]{2}[A-Z0-9]{9}[0-9]\z")
     chars = F.split(col, "")
     expanded = F.array_join(
         F.transform(
@@ -26,7 +26,7 @@ def isin_is_valid(c) -> Column:
         ),
         "",
     )
-    digits = F.reverse(F.transform(F.split(expanded, ""), lambda d: d.cast("int")))
+    digits = F.reverse(F.transform(F.split(expanded, ""), lambda d: d.try_cast("int")))
     weighted = F.transform(
         digits,
         lambda d, i: F.when(i % 2 == 1, F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)).otherwise(d),
@@ -37,7 +37,8 @@ def isin_is_valid(c) -> Column:
 
 def snapshot_time(c) -> Column:
     """A snapshot id such as ``20240105T063000`` as a timestamp without zone."""
-    return F.try_to_timestamp(_c(c), F.lit(SNAPSHOT_ID_FORMAT)).cast("timestamp_ntz")
+    part = [F.regexp_extract(_c(c), r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z", i).try_cast("int") for i in range(1, 7)]
+    return F.try_make_timestamp_ntz(*part)
 
 
 def snapshot_id_of(ts) -> Column:

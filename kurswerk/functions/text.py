@@ -50,7 +50,7 @@ def repair_encoding(c) -> Column:
     form valid UTF-8; otherwise, and for ASCII, the text is returned unchanged.
     """
     col = _c(c)
-    latin1_only = col.rlike(r"^[\x{00}-\x{ff}]*$")
+    latin1_only = ~col.rlike(r"[^\x{00}-\x{ff}]")
     decoded = F.try_validate_utf8(F.encode(col, "ISO-8859-1").cast("string"))
     return F.when(latin1_only, F.coalesce(decoded, col)).otherwise(col)
 
@@ -59,8 +59,10 @@ def repair_encoding_lossy(c) -> Column:
     """Latin-1 encode (dropping characters above U+00FF), then UTF-8 decode
     dropping invalid bytes: ``MÃ¼ller`` gives ``Müller``, ``Müller`` gives ``Mller``."""
     latin1 = F.regexp_replace(_c(c), r"[^\x{00}-\x{ff}]", "")
-    valid = F.make_valid_utf8(F.encode(latin1, "ISO-8859-1").cast("string"))
-    return F.regexp_replace(valid, "�", "")
+    # invalid bytes become U+FFFD; one that the text itself encodes is set aside meanwhile
+    aside = F.replace(latin1, F.lit("\u00ef\u00bf\u00bd"), F.lit("\x00fffd\x00"))
+    valid = F.make_valid_utf8(F.encode(aside, "ISO-8859-1").cast("string"))
+    return F.replace(F.replace(valid, F.lit("\ufffd"), F.lit("")), F.lit("\x00fffd\x00"), F.lit("\ufffd"))
 
 
 def cut_at_marker(c, marker: str = RELATED_NEWS_MARKER) -> Column:

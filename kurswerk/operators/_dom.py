@@ -113,7 +113,21 @@ class Element:
         return "".join(out)
 
 
-def _serialise(node, out: list[str]) -> None:
+def _serialise(top, out: list[str]) -> None:
+    """Write a subtree; open end tags wait on the stack, so nesting may be of any depth."""
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            out.append(node)
+            continue
+        _open(node, out)
+        if isinstance(node, Element) and node.tag not in VOID_TAGS:
+            stack.append(f"</{node.tag}>")
+            stack.extend(reversed(node.children))
+
+
+def _open(node, out: list[str]) -> None:
     if isinstance(node, Text):
         if node.kind == "text":
             out.append(escape(node.value, quote=False))
@@ -131,9 +145,6 @@ def _serialise(node, out: list[str]) -> None:
         out.append(f"<{node.tag}{attrs}/>")
         return
     out.append(f"<{node.tag}{attrs}>")
-    for child in node.children:
-        _serialise(child, out)
-    out.append(f"</{node.tag}>")
 
 
 class _Builder(HTMLParser):
@@ -192,6 +203,18 @@ class _TextCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.parts: list[str] = []
+        self.in_text = False
+
+    def parse_starttag(self, i):
+        self.in_text = False
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i):
+        self.in_text = False
+        return super().parse_endtag(i)
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
         if tag not in VOID_TAGS:
@@ -208,8 +231,13 @@ class _TextCollector(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1] in RAW_TEXT_TAGS):
+        if self.open and self.open[-1] in RAW_TEXT_TAGS:
+            return
+        if self.in_text:  # the tokenizer stopped at a bare "<" or "&", not at a tag
+            self.parts[-1] += data
+        else:
             self.parts.append(data)
+        self.in_text = True
 
 
 def text_of(markup: str, sep: str = "") -> str:

@@ -65,7 +65,7 @@ def history_of(snapshots: DataFrame) -> DataFrame:
     order = Window.orderBy("snapshot_id")
     links = ids.select("snapshot_id", F.lead("snapshot_id").over(order).alias("next_id"))
     pairs = snapshots.select("snapshot_id", "isin").distinct()
-    carried = pairs.join(F.broadcast(links), "snapshot_id").where(F.col("next_id").isNotNull()).select(
+    carried = pairs.join(links, "snapshot_id").where(F.col("next_id").isNotNull()).select(
         F.col("next_id").alias("snapshot_id"), "isin", F.lit(True).alias("in_prev")
     )
     both = pairs.withColumn("in_this", F.lit(True)).join(carried, ["snapshot_id", "isin"], "full")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kurswerk.functions.identifiers import snapshot_id_from_path
-from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA
+from kurswerk.session import materialize
+from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA, SCHEMAS, table_path
 
 # Stands for a quoted empty field while reading; nulls are written unquoted.
 _EMPTY_MARK = "\u0001"
@@ -54,6 +55,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def table_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A table as a stream of its files: the part files of a folder, or the one file it is."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 # ------------------------------------------------------------------ CSV
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV with a header, overwriting ``path``.
@@ -100,12 +116,14 @@ def with_row_index(df: DataFrame, order_by: str, name: str = "row_index") -> Dat
     sees all rows and no second shuffle is needed.
     """
     ranged = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
+    # ranges come from a sample, so the positions are written once: counts and rows must see the same ranges
     mid = F.monotonically_increasing_id()
     with_pos = ranged.withColumn("__mid", mid).select(
         "*",
         F.shiftright("__mid", 33).alias("__pid"),
         (F.col("__mid") - F.shiftleft(F.shiftright("__mid", 33), 33)).alias("__pos"),
     )
+    with_pos = materialize(with_pos, "positions")
     counts = with_pos.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

@@ -3,24 +3,35 @@
 Every micro-batch parses its usable article captures, keeps those with a
 headline and a teaser (rejects are never stored, so a failed or broken
 capture never blocks a later good one), picks per link the earliest capture
-by ``fetched_at`` (ties: smaller ``capture_id``), and appends only links that
-are neither in the store as it was at start nor already emitted. The emitted
-table is the state: reprocessing a batch after a failure or restart emits
-nothing twice.
+by ``fetched_at`` (ties: smaller ``capture_id``), and appends it unless the link
+was in the store at start or an equal or earlier capture of it was emitted. So
+files may arrive in any order: an earlier capture that comes late replaces the
+later one when the emitted table is read. That table is the state: reprocessing
+a batch after a failure or restart adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kurswerk.functions.text import repair_encoding
 from kurswerk.operators import pages as pg
 from kurswerk.operators.parsers import ARTICLE_FIELDS, parse_article
-from kurswerk.plans.articles import FETCH_BROADCAST_MAX_ROWS, STORE_COLUMNS
-from kurswerk.sources.files import path_exists
+from kurswerk.plans.articles import STORE_COLUMNS
+from kurswerk.sources.files import path_exists, table_feed
 from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA, SCHEMAS
 
+EMITTED_SCHEMA = T.StructType(
+    ARTICLE_STORE_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("capture_id", T.LongType())]
+)
+
+
+def _capture() -> Column:
+    """Orders captures: the earliest first, ties by the smaller id."""
+    return F.struct("fetched_at", "capture_id")
+
 
 def counting_captures(pages: DataFrame) -> DataFrame:
     """Usable article captures, parsed; ``error`` is null for those that yield
@@ -36,31 +47,28 @@ def counting_captures(pages: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, store: DataFrame, assigned: DataFrame, emitted_path: str) -> None:
-    """One micro-batch: parse only captures of links neither stored nor
-    emitted, and append the earliest counting capture of each new link.
+    """One micro-batch: append the earliest counting capture of each link that
+    is not stored, unless one as early was emitted before.
 
-    Known links are removed on narrow columns first; the remaining captures
-    are then fetched by ``capture_id`` through a broadcast whose row count is
-    checked (a shuffle join beyond it), so pages of stored links are not
-    parsed and the markup is not shuffled.
+    Known captures are removed on narrow columns first, so only pages that may
+    be emitted are fetched by ``capture_id`` and parsed.
     """
     spark = batch.sparkSession
     pages = pg.usable(batch).where(pg.is_kind(pg.ARTICLE_URL))
-    known = store.select("link_article")
+    keys = pages.select("url", "capture_id", "fetched_at").join(
+        store.select(F.col("link_article").alias("url")), "url", "left_anti"
+    )
     if path_exists(spark, emitted_path):
-        done = spark.read.schema(ARTICLE_STORE_SCHEMA).parquet(emitted_path).select("link_article")
-        known = known.unionByName(done)
-    keys = pages.select("url", "capture_id").join(
-        known.select(F.col("link_article").alias("url")), "url", "left_anti"
-    ).select("capture_id")
-    if keys.count() <= FETCH_BROADCAST_MAX_ROWS:
-        keys = F.broadcast(keys)
+        done = spark.read.schema(EMITTED_SCHEMA).parquet(emitted_path)
+        done = done.groupBy(F.col("link_article").alias("url")).agg(F.min(_capture()).alias("seen"))
+        keys = keys.join(done, "url", "left").where(F.col("seen").isNull() | (_capture() < F.col("seen")))
+    keys = keys.select("capture_id")
     ok = counting_captures(pages.join(keys, "capture_id", "left_semi")).where(F.col("error").isNull())
     first = ok.groupBy("url").agg(
-        F.min_by(F.struct("timestamp", "headline", "teaser", "content_html"), F.struct("fetched_at", "capture_id")).alias("a")
+        F.min_by(F.struct("timestamp", "headline", "teaser", "content_html", "fetched_at", "capture_id"), _capture()).alias("a")
     )
     rows = first.select(F.col("url").alias("link_article"), "a.*")
-    rows = rows.join(assigned, "link_article", "left").select(*STORE_COLUMNS)
+    rows = rows.join(assigned, "link_article", "left").select(*EMITTED_SCHEMA.fieldNames())
     rows.write.mode("append").parquet(emitted_path)
 
 
@@ -90,9 +98,11 @@ def run_ingest_stream(feed: DataFrame, store: DataFrame, assigned: DataFrame, em
 
 
 def read_emitted(spark: SparkSession, emitted_path: str) -> DataFrame:
+    """One row per emitted link, from its earliest capture."""
     if not path_exists(spark, emitted_path):
         return spark.createDataFrame([], ARTICLE_STORE_SCHEMA)
-    return spark.read.schema(ARTICLE_STORE_SCHEMA).parquet(emitted_path)
+    emitted = spark.read.schema(EMITTED_SCHEMA).parquet(emitted_path)
+    return emitted.groupBy("link_article").agg(F.min_by(F.struct(*STORE_COLUMNS), _capture()).alias("row")).select("row.*")
 
 
 def article_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -111,7 +121,7 @@ def article_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     assigned = spark.read.parquet(f"{work_dir}/assigned")
     store = read_table(spark, data_dir, "article_store").select("link_article")
     run_ingest_stream(
-        capture_feed(spark, data_dir, "page_captures.parquet"),
+        table_feed(spark, data_dir, "page_captures"),
         store, assigned, f"{work_dir}/emitted", f"{work_dir}/checkpoint",
     )
     return read_emitted(spark, f"{work_dir}/emitted")

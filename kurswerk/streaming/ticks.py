@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kurswerk.plans.ticks import LATE_AFTER_SECONDS, daily_close_of, delay_seconds
-from kurswerk.sources.files import path_exists
+from kurswerk.sources.files import path_exists, table_feed
 from kurswerk.sources.tables import SCHEMAS
 
 LANDED_SCHEMA = T.StructType(
@@ -117,7 +117,7 @@ def tick_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None =
     from kurswerk.session import fresh_dir
 
     work_dir = work_dir or fresh_dir(spark, "tick-stream")
-    run_landing(trade_feed(spark, data_dir, "trade_ticks.parquet"), f"{work_dir}/landed", f"{work_dir}/checkpoint")
+    run_landing(table_feed(spark, data_dir, "trade_ticks"), f"{work_dir}/landed", f"{work_dir}/checkpoint")
     return read_landed(spark, f"{work_dir}/landed")
 
 
@@ -127,7 +127,7 @@ def tick_stream_daily_close(spark: SparkSession, data_dir: str, work_dir: str |
 
     work_dir = work_dir or fresh_dir(spark, "tick-stream")
     run_landing(
-        trade_feed(spark, data_dir, "trade_ticks.parquet"),
+        table_feed(spark, data_dir, "trade_ticks"),
         f"{work_dir}/landed", f"{work_dir}/checkpoint", f"{work_dir}/daily_close",
     )
     return read_daily_close(spark, f"{work_dir}/daily_close")
