@@ -161,9 +161,12 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     None if nothing is left to learn from."""
     ship_package(labelled.sparkSession)
     known = labelled.where("lang IS NOT NULL AND length(text) > 0")
-    shares = known.groupBy(F.col("lang").alias("_lang")).agg((sample_per_language / F.count("*")).alias("_share"))
+    # one number per language reaches the driver, so the sample is taken in the scan and no text is shuffled
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(shares, F.col("lang") == F.col("_lang")).where(place < F.col("_share"))
+    picked = F.lit(False)
+    for language, size in sorted(known.groupBy("lang").count().collect()):
+        picked |= (F.col("lang") == language) & (place < sample_per_language / size)
+    sample = known.where(picked)
     counts = sample.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
