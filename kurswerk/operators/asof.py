@@ -11,8 +11,7 @@ the span of both inputs. The left side then joins on ``(by, date)`` equality,
 so the large side is never sorted or windowed and no pairs are enumerated. The
 expanded table has one row per calendar day and group, which is bounded by the
 time span rather than by the data. Without ``by`` keys it is a single small
-series: it is expanded over its own span only and broadcast when its counted
-size stays under a limit, and left dates beyond either end join the edge rows.
+series: it is expanded over its own span only, and left dates beyond either end join the edge rows.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _cover(direction: str, prev, cur, nxt, lo, hi):
     """First and last day for which the right row at ``cur`` is the match."""
@@ -90,21 +87,14 @@ def _asof_single(left: DataFrame, r: DataFrame, on: str, payload: list[str], dir
 
     The right rows are expanded only over the right side's own date span and
     joined by day; left dates before the first or after the last right date
-    join a two-row table of the edge rows on an edge label. Both lookup tables
-    are small and broadcast, so the left side is read once and not shuffled.
+    join a two-row table of the edge rows on an edge label, which is broadcast.
+    How the days are joined is left to Spark, which sends small ones to every task.
     """
     w = Window.orderBy("__rd")
     r = r.select("__rd", *payload, F.lag("__rd").over(w).alias("__prev"), F.lead("__rd").over(w).alias("__next"))
-    # one pass over the right rows gives the exact size of the expanded table
-    # and the first and last right dates
-    start, end = _cover(direction, F.col("__prev"), F.col("__rd"), F.col("__next"), F.col("__rd"), F.col("__rd"))
-    n_days, first, last = r.agg(
-        F.coalesce(F.sum(F.size(F.sequence(start, end))), F.lit(0)), F.min("__rd"), F.max("__rd")
-    ).first()
+    first, last = r.agg(F.min("__rd"), F.max("__rd")).first()
     days = _expand(r, [], payload, direction, F.col("__rd"), F.col("__rd"), "__d_match")
     days = days.select("__day", "__d_match", *[F.col(c).alias(f"__d_{c}") for c in payload])
-    if n_days <= BROADCAST_MAX_ROWS:
-        days = F.broadcast(days)
     edges = r.where(F.col("__prev").isNull() | F.col("__next").isNull())
     edges = edges.select(F.explode(F.array_distinct(F.array(
         F.when(F.col("__prev").isNull(), F.lit("lo")), F.when(F.col("__next").isNull(), F.lit("hi"))

@@ -235,7 +235,7 @@ def parse_article(html: str | None, removal_classes=REMOVAL_CLASSES, remove_all:
     if container is not None:
         _remove_divs(container, removal_classes, remove_all)
         content_html = container.html()
-        body_text = container.text()
+        body_text = text_of(content_html, " ")
     return {
         "has_snapshot": snapshot is not None,
         "has_single": single is not None,

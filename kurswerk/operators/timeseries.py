@@ -50,10 +50,13 @@ def forward_fill(df: DataFrame, col: str, out: str | None = None, key="isin", or
 
 
 def ratio_return(p: Column, q: Column, log: bool = False) -> Column:
-    """``p / q - 1`` or ``ln(p / q)``; null for a missing or zero price and non-finite results."""
+    """``p / q - 1`` or ``ln(p / q)``; null for a missing price and non-finite results.
+
+    A fall to zero is a simple return of -1 and has no log return; after a zero
+    price both are null.
+    """
     ratio = F.try_divide(p, q)
-    value = F.ln(ratio) if log else ratio - 1
-    return F.when((p != 0) & (q != 0), finite(value))
+    return finite(F.when(ratio > 0, F.ln(ratio)) if log else ratio - 1)
 
 
 def add_returns(df: DataFrame, price: str, key="isin", order="date", simple: str = "simple_return",

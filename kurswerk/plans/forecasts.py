@@ -18,6 +18,8 @@ from kurswerk.operators.decompose import seasonal_decompose
 from kurswerk.plans import prices as pr
 from kurswerk.session import fresh_dir, materialize, ship_package
 
+SKILL_CUTOFFS = tuple(f"{year}-{month:02d}-01" for year in (2022, 2023, 2024) for month in (1, 4, 7, 10))[2:10]
+
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = 7) -> DataFrame:
     """Multiplicative trend, seasonal factor and residual of each filled daily price."""
@@ -94,11 +96,11 @@ def error_summary_of(backtest: DataFrame) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
-                      periods: int = 30) -> DataFrame:
-    """Held-out prices beside 30-day predictions and bounds; also writes the
-    error summary per instrument next to the model table."""
+                      periods: int = 30, errors_dir: str | None = None) -> DataFrame:
+    """Held-out prices beside 30-day predictions and bounds; the error summary per
+    instrument is written to ``errors_dir`` (a new folder by default)."""
     bt = materialize(backtest_of(spark, data_dir, cutoff, periods), "forecast-backtest")
-    error_summary_of(bt).write.mode("overwrite").parquet(fresh_dir(spark, "forecast-errors"))
+    error_summary_of(bt).write.mode("overwrite").parquet(errors_dir or fresh_dir(spark, "forecast-errors"))
     return bt
 
 
@@ -107,6 +109,39 @@ def forecast_error_summary(spark: SparkSession, data_dir: str, cutoff: str = pr.
     return error_summary_of(backtest_of(spark, data_dir, cutoff, periods))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = SKILL_CUTOFFS,
+                   periods: int = 30) -> DataFrame:
+    """Backtest at several past dates against carrying the last known price forward.
+
+    Each instrument and cutoff is a series of its own, so all backtests are fitted in
+    one distributed pass. ``skill`` is 1 - ``mae`` / ``naive_mae``.
+    """
+    filled = pr.filled_daily_prices(spark, data_dir)
+    cuts = F.explode(F.array(*[F.lit(c) for c in cutoffs])).alias("cutoff")
+    series = filled.select(cuts, "isin", "date", "price").withColumn("isin", F.concat_ws(" ", "cutoff", "isin"))
+    split = materialize(pr.split_of(series, F.col("cutoff")), "skill-split")
+    train = _train_of(split)
+    added = pr.future_dates_of(train, periods).where("is_future").select("isin", "date")
+    predicted = fc.predict(models_of(split), added)
+    carried = train.groupBy("isin").agg(F.max_by("price", "date").alias("last_price"))
+    rows = split.where((F.col("split") == "test") & F.col("price").isNotNull())
+    rows = rows.join(predicted, ["isin", "date"]).where(F.col("yhat").isNotNull()).join(carried, "isin")
+    inside = (F.col("yhat_lower") <= F.col("price")) & (F.col("price") <= F.col("yhat_upper"))
+    errors = rows.groupBy("isin").agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(F.col("price") - F.col("yhat"))).alias("mae"),
+        F.avg(F.abs(F.col("price") - F.col("last_price"))).alias("naive_mae"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )
+    return errors.select(
+        F.substring("isin", 12, 1 << 20).alias("isin"),
+        F.substring("isin", 1, 10).cast("date").alias("cutoff"),
+        "n", "mae", "naive_mae",
+        (1 - F.try_divide("mae", "naive_mae")).alias("skill"),
+        "coverage",
+    )
+
+
 def forecast_history_compare(spark: SparkSession, data_dir: str, cutoff: str = pr.DEFAULT_CUTOFF,
                              periods: int = 365) -> DataFrame:
     """All actual prices beside a 365-day forecast; ``forecast`` flags the test period."""

@@ -98,12 +98,13 @@ def index_pages(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def index_of(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(news index, overviews without pagination) from all captures.
+    """(news index, overviews without pagination) from all captures."""
+    return index_from(*index_pages(captures))
 
-    The parsed overview and instrument rows are used by several joins below;
-    they come from one pass written once (:func:`index_pages`).
-    """
-    pages, instruments = index_pages(captures)
+
+def index_from(pages: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(news index, overviews without pagination) from the tables of :func:`index_pages`,
+    which several joins read."""
     overviews = instruments.join(pages.select(F.col("url").alias("overview_url"), "has_pagination",
                                               "pagination_hrefs"), "overview_url")
     links = page_links_of(overviews.select(F.col("overview_url").alias("url"), "pagination_hrefs"))
@@ -166,14 +167,14 @@ def unpaginated_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the news index, write it as a table, a CSV export and the list of
+    """Build the news index, write it as a table, a CSV export in parts and the list of
     overviews without pagination; return the table read back."""
     out_dir = out_dir or fresh_dir(spark, "news-index")
     index, failed = index_of(_captures(spark, data_dir))
     index.write.mode("overwrite").parquet(f"{out_dir}/table")
     failed.write.mode("overwrite").parquet(f"{out_dir}/failed_links")
     table = spark.read.schema(INDEX_SCHEMA).parquet(f"{out_dir}/table")
-    files.write_csv(table, f"{out_dir}/news_index.csv")
+    files.write_csv(table, f"{out_dir}/news_index.csv", single_file=False)
     return table
 
 

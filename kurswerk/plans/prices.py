@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurswerk.functions.text import parse_decimal_comma
@@ -96,7 +96,7 @@ def real_returns_of(month_ends: DataFrame, inflation: DataFrame) -> DataFrame:
     )
 
 
-def split_of(filled: DataFrame, cutoff: str = DEFAULT_CUTOFF, history_start: str = HISTORY_START) -> DataFrame:
+def split_of(filled: DataFrame, cutoff: str | Column = DEFAULT_CUTOFF, history_start: str = HISTORY_START) -> DataFrame:
     """Label days ``train`` (before ``cutoff``) or ``test``; drop train rows without a price."""
     df = filled.where(F.col("date") >= F.lit(history_start).cast("date"))
     split = F.when(F.col("date") < F.lit(cutoff).cast("date"), "train").otherwise("test")
@@ -152,9 +152,17 @@ def scan_series(spark: SparkSession, data_dir: str, code: str = "MKT/MONTHLY_000
     return df.select("code", "date", "value")
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily simple (padded) and log (unpadded) returns of every instrument."""
-    return returns_of(_prices(spark, data_dir))
+def from_day(returns: DataFrame, start: str | None) -> DataFrame:
+    """Rows from ``start`` on. Applied to finished returns, so the first day keeps the
+    return over the price before it; chosen instruments and the end reach the scan."""
+    return returns if start is None else returns.where(F.col("date") >= F.lit(start).cast("date"))
+
+
+def daily_returns(spark: SparkSession, data_dir: str, isins=None, start: str | None = None,
+                  end: str | None = None) -> DataFrame:
+    """Daily simple (padded) and log (unpadded) returns, of all or of chosen
+    instruments, over all days or ``start <= date < end``."""
+    return from_day(returns_of(_prices(spark, data_dir, isins=isins, end=end)), start)
 
 
 def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,10 +191,12 @@ def asof_inflation_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof_inflation(spark, data_dir, "backward")
 
 
-def monthly_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per instrument and calendar month end: price, simple, log and real return."""
-    month_ends = month_ends_of(filled_of(_prices(spark, data_dir)))
-    return real_returns_of(month_ends, inflation_table(spark, data_dir))
+def monthly_real_returns(spark: SparkSession, data_dir: str, isins=None, start: str | None = None,
+                         end: str | None = None) -> DataFrame:
+    """Per instrument and calendar month end: price, simple, log and real return,
+    of all or of chosen instruments, over all months or those in ``start <= date < end``."""
+    month_ends = month_ends_of(filled_of(_prices(spark, data_dir, isins=isins, end=end)))
+    return from_day(real_returns_of(month_ends, inflation_table(spark, data_dir)), start)
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,11 +231,9 @@ def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.last_per_month(series.repartition("code"), "value", "code", "date")
 
 
-def price_statistics_monthly(spark: SparkSession, data_dir: str, code_pattern: str = "/MONTHLY_",
-                             n: int = 12) -> DataFrame:
-    """Monthly vendor series: last value per month, unfilled, with 12-month rolling stats."""
-    series = read_table(spark, data_dir, "vendor_series").where(F.col("code").contains(code_pattern))
-    monthly = ts.last_per_month(series.select("code", "date", "value").repartition("code"), "value")
+def price_statistics_monthly(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
+    """Last value per month of every vendor series, unfilled, with 12-month rolling stats."""
+    monthly = resample_monthly(spark, data_dir)
     return ts.rolling_stats(monthly, "value", n, key="code").select(
         "code", "date", "value", "rolling_mean", "rolling_std"
     )
@@ -280,7 +288,7 @@ l AS (
   SELECT *, lag(pf) OVER (PARTITION BY isin ORDER BY date) AS qf,
             lag(adj_close) OVER (PARTITION BY isin ORDER BY date) AS q FROM f)
 SELECT isin, date, adj_close,
-  CASE WHEN pf <> 0 AND qf <> 0 THEN pf / qf - 1 END AS simple_return,
+  CASE WHEN qf <> 0 THEN pf / qf - 1 END AS simple_return,
   CASE WHEN adj_close <> 0 AND q <> 0 AND adj_close / q > 0 THEN ln(adj_close / q) END AS log_return
 FROM l
 """
@@ -330,7 +338,7 @@ FROM m ASOF LEFT JOIN c ON m.date >= c.date
 MONTHLY_REAL_RETURNS_SQL = f"""
 WITH a AS ({ASOF_INFLATION_SQL}),
 l AS (SELECT *, lag(price) OVER (PARTITION BY isin ORDER BY date) AS q FROM a),
-s AS (SELECT *, CASE WHEN price <> 0 AND q <> 0 THEN price / q - 1 END AS simple_return,
+s AS (SELECT *, CASE WHEN q <> 0 THEN price / q - 1 END AS simple_return,
                 CASE WHEN price <> 0 AND q <> 0 AND price / q > 0 THEN ln(price / q) END AS log_return FROM l)
 SELECT isin, date, price AS adj_close, inflation_rate, simple_return,
   CASE WHEN 1 + inflation_rate <> 0 THEN (1 + simple_return) / (1 + inflation_rate) - 1 END AS real_return,
@@ -389,7 +397,7 @@ WITH m AS ({RESAMPLE_MONTHLY_SQL})
 SELECT code, date, value,
   CASE WHEN count(value) OVER w = 12 THEN avg(value) OVER w END AS rolling_mean,
   CASE WHEN count(value) OVER w = 12 THEN stddev_samp(value) OVER w END AS rolling_std
-FROM m WHERE contains(code, '/MONTHLY_')
+FROM m
 WINDOW w AS (PARTITION BY code ORDER BY date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kurswerk.functions.text import last_wins_map
 from kurswerk.operators import pages as pg
 from kurswerk.operators.parsers import PROFILE_FIELDS, parse_profile
-from kurswerk.session import ship_package
+from kurswerk.session import materialize, ship_package
 from kurswerk.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def broker_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return memberships_of(_profiles(spark, data_dir))
+    return memberships_of(materialize(_profiles(spark, data_dir).select("url", "isin", "indexes"), "profiles"))
 
 
 def profile_facts_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kurswerk.functions.identifiers import request_url, snapshot_time
-from kurswerk.functions.text import currency_code, split_name_currency
+from kurswerk.functions.text import currency_code, repair_encoding, split_name_currency, strip_whitespace
 from kurswerk.session import fresh_dir
 from kurswerk.sources import files
 from kurswerk.sources.tables import read_table
@@ -113,6 +113,37 @@ def changes_of(snapshots: DataFrame) -> DataFrame:
     return out.select("snapshot_id", "previous_snapshot_id", "isin", "change")
 
 
+def listing_periods_of(snapshots: DataFrame) -> DataFrame:
+    """From when until when each ISIN was listed under one name and currency.
+
+    One row per ISIN and longest run of consecutive snapshots with the same repaired
+    name and currency. ``until_snapshot`` is the first snapshot after the run, null if
+    it is still going. Of several rows in a snapshot the smallest name counts, then the
+    smallest currency. The numbering of snapshots sees one row per crawl run.
+    """
+    order = Window.orderBy("snapshot_id")
+    runs = snapshots.select("snapshot_id").distinct().select(
+        "snapshot_id", F.row_number().over(order).alias("number"), F.lead("snapshot_id").over(order).alias("next_id")
+    )
+    clean = clean_of(snapshots).select(
+        "snapshot_id", "isin", strip_whitespace(repair_encoding("name")).alias("name"), F.upper("currency").alias("currency")
+    )
+    rank = F.struct(F.col("name").isNull(), "name", F.col("currency").isNull(), "currency")
+    listed = clean.groupBy("isin", "snapshot_id").agg(F.min_by(F.struct("name", "currency"), rank).alias("as_"))
+    listed = listed.join(runs, "snapshot_id")
+    series = Window.partitionBy("isin").orderBy("number")
+    goes_on = (F.lag("number").over(series) == F.col("number") - 1) & F.lag("as_").over(series).eqNullSafe(F.col("as_"))
+    listed = listed.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    listed = listed.withColumn("run", F.sum("starts").over(series))
+    periods = listed.groupBy("isin", "run").agg(
+        F.min("snapshot_id").alias("from_snapshot"),
+        F.max_by("next_id", "number").alias("until_snapshot"),
+        F.first("as_").alias("as_"),
+        F.count("*").alias("snapshots"),
+    )
+    return periods.select("isin", "from_snapshot", "until_snapshot", "as_.name", "as_.currency", "snapshots")
+
+
 def sample_of(latest: DataFrame, n: int = 5, seed: str = "0") -> DataFrame:
     """A repeatable sample: one row per ISIN (smallest stock), ordered by
     ``md5(seed || isin)`` then ISIN, first ``n`` rows (a distributed top-k)."""
@@ -134,6 +165,11 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_of(_snapshots(spark, data_dir))
 
 
+def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing periods of every instrument over all stored snapshots."""
+    return listing_periods_of(_snapshots(spark, data_dir))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the ISINs that entered or left since the previous one."""
     return changes_of(_snapshots(spark, data_dir))

@@ -194,21 +194,9 @@ def append_articles(df: DataFrame, path: str) -> None:
 
 
 # ------------------------------------------------------------------ saved pages
-_BOMS = ((b"\xef\xbb\xbf", "utf-8"), (b"\xff\xfe", "utf-16-le"), (b"\xfe\xff", "utf-16-be"))
-
-
-def _sniff_decode(raw: bytes, charset: str) -> str:
-    """Decode one saved page: a byte-order mark wins over the declared charset
-    (as in HTML encoding sniffing), otherwise ``charset`` is used."""
-    for bom, name in _BOMS:
-        if raw.startswith(bom):
-            return raw[len(bom):].decode(name, errors="replace")
-    return raw.decode(charset, errors="replace")
-
-
 @F.pandas_udf(T.StringType())
 def _decode_pages(content: pd.Series, charset: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None else _sniff_decode(bytes(b), cs) for b, cs in zip(content, charset)])
+    return pd.Series([None if b is None else bytes(b).decode(cs, errors="replace") for b, cs in zip(content, charset)])
 
 
 def read_saved_pages(spark: SparkSession, folder: str, charsets: dict[str, str] | None = None,
@@ -216,8 +204,7 @@ def read_saved_pages(spark: SparkSession, folder: str, charsets: dict[str, str]
     """A folder of saved HTML files → ``pages(url, status, html)``, one row per file.
 
     ``charsets`` maps file-name patterns (SQL ``LIKE``) to a charset; the first
-    matching pattern wins, others use ``default_charset``; a byte-order mark
-    overrides both. ``url`` is the file name and ``status`` is 200, as a saved
+    matching pattern wins, others use ``default_charset``. ``url`` is the file name and ``status`` is 200, as a saved
     page is a successful capture. Decoding runs in a vectorised UDF because
     Spark's ``decode`` accepts only a few charsets (not windows-1252).
     """

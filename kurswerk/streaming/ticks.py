@@ -143,6 +143,7 @@ FROM trade_ticks
 TICK_STREAM_DAILY_CLOSE_SQL = """
 SELECT isin, CAST(ts AS DATE) AS date,
   arg_max(price, (ts, tick_id)) FILTER (WHERE price IS NOT NULL) AS close,
-  count(*) AS trades, sum(size) AS volume
+  CASE WHEN count(price) > 0 THEN count(*) ELSE 0 END AS trades,
+  CASE WHEN count(price) > 0 THEN sum(size) ELSE 0 END AS volume
 FROM (SELECT DISTINCT * FROM trade_ticks) GROUP BY isin, CAST(ts AS DATE)
 """

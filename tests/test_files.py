@@ -51,5 +51,5 @@ def test_saved_pages_charsets(spark, tmp_dir):
     for name, (text, enc) in pages.items():
         with open(os.path.join(tmp_dir, name), "wb") as fh:
             fh.write(text.encode(enc))
-    got = files.read_saved_pages(spark, tmp_dir, {"%1.html": "windows-1252", "%3.html": "windows-1252"})
+    got = files.read_saved_pages(spark, tmp_dir, {"%1.html": "windows-1252", "%3.html": "utf-8-sig"})
     assert {r.url: r.html for r in got.collect()} == {k: v[0] for k, v in pages.items()}

@@ -36,10 +36,10 @@ def test_forward_fill_and_returns(spark):
     assert a.f.tolist()[1:] == [1.0, 1.0, 3.0] and pd.isna(a.f.iloc[0])
     assert b.simple_return.round(6).tolist()[1:3] == [0.0, 0.1]
     assert b.log_return.isna().tolist() == [True, True, True, True]
-    assert pd.isna(b.simple_return.iloc[3])
+    assert b.simple_return.iloc[3] == -1  # a fall to zero
 
 
-def test_zero_price_returns_are_null(spark):
+def test_returns_after_a_zero_price_are_null(spark):
     d = _days(2)
     df = _series(spark, [("A", d[0], 0.0), ("A", d[1], 5.0)])
     r = _by_key(ts.add_returns(df, "v"))["A"]
