@@ -3,11 +3,11 @@
 Words and word pairs are counted over all training texts. A count is quantised to
 its logarithm, and an n-gram enters the filter once for every level up to its own,
 so probing one level after the other until a miss gives the count back. The filter
-has a fixed size and goes to every worker. The probability of a token mixes that
+grows with the n-grams, a byte for each entry, and goes to every worker. The probability of a token mixes that
 of its pair with the smoothed share of the token itself.
 
-If the n-grams of a large corpus would overfill the filter, the rarest ones stay
-out: the least level kept is the lowest one that fits ``FILTER_ENTRIES``.
+A worker must be able to hold it, so it ends at ``MOST_ENTRIES``. If a corpus has more,
+the rarest n-grams stay out: the least level kept is the lowest one that fits.
 
 Beside it every text gets an exact unigram score. Counts of the most frequent
 tokens go to every worker; rarer tokens are looked up by a join.
@@ -27,15 +27,13 @@ from kurswerk.llm.text_arrays import ASCII_LOWER, RangeHash, TextSlice, find_wor
 from kurswerk.session import materialize, ship_package
 from kurswerk.sources.tables import read_table
 
-FILTER_BITS = 1 << 28
-FILTER_ENTRIES = FILTER_BITS // 8
+MOST_ENTRIES = 1 << 27
 PROBES = 5
 LOG_BASE = 1.5
 LEAST_PAIR_COUNT = 2
 FREQUENT_TOKENS = 1 << 19
 PAIR_WEIGHT, PAIR_DOUBT = 0.4, 200.0
 _SEGMENTS = 256
-_SEGMENT_BITS = FILTER_BITS // _SEGMENTS
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _FLUSH = 1 << 21
 
@@ -63,18 +61,18 @@ _COUNTS = np.concatenate([[0.0], np.sqrt(np.ceil(LOG_BASE ** np.arange(100.0) -
 _COUNTS[1:3] = 1, 2
 
 
-def _spots(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
-    """The filter bits of keys at a level, one array per probe."""
-    segment = (keys >> np.uint64(56)) * np.uint64(_SEGMENT_BITS)
+def _spots(keys: np.ndarray, level: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The filter bits of keys at a level, one array per probe; a segment has ``width`` bits."""
+    segment = (keys >> np.uint64(56)) * np.uint64(width)
     h = mix(keys ^ mix(level.astype(np.uint64)))
     step = h >> np.uint64(32) | np.uint64(1)
     for k in range(PROBES):
-        yield segment + ((h + np.uint64(k) * step) & np.uint64(_SEGMENT_BITS - 1))
+        yield segment + (((h + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.uint64(width) >> np.uint64(32))
 
 
 class Filter:
-    def __init__(self, segments: dict[int, bytes], total: int, distinct: int, frequent: tuple[np.ndarray, np.ndarray], least: int):
-        empty = bytes(_SEGMENT_BITS // 8)
+    def __init__(self, segments: dict[int, bytes], width: int, total: int, distinct: int, frequent: tuple[np.ndarray, np.ndarray], least: int):
+        self.width, empty = width, bytes(width // 8)
         self.data = np.frombuffer(b"".join(segments.get(i, empty) for i in range(_SEGMENTS)), np.uint8)
         self.total, self.space, self.least = total, total + 0.5 * (distinct + 1), least
         self.keys, self.counts = frequent
@@ -84,7 +82,7 @@ class Filter:
         found, live, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.least
         while len(live):
             held = np.ones(len(live), bool)
-            for spot in _spots(keys[live], np.array([level])):
+            for spot in _spots(keys[live], np.array([level]), self.width):
                 held &= (self.data[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             live = live[held]
             found[live] = level
@@ -164,34 +162,38 @@ def count_ngrams(documents: DataFrame) -> DataFrame:
 
 def _segment(table: pa.Table) -> pa.Table:
     keys = table["key"].to_numpy().astype(np.uint64)
-    level, least = table["level"].to_numpy(), table["least"][0].as_py()
+    level, least, width = table["level"].to_numpy(), table["least"][0].as_py(), table["width"][0].as_py()
     turns = level - least + 1
     each = np.repeat(least, len(keys)).repeat(turns) + np.arange(turns.sum()) - np.repeat(np.cumsum(turns) - turns, turns)
-    bits = np.zeros(_SEGMENT_BITS, bool)
-    for spot in _spots(np.repeat(keys, turns), each):
-        bits[(spot & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64)] = True
+    bits = np.zeros(width, bool)
     number = int(keys[0] >> np.uint64(56))
+    for spot in _spots(np.repeat(keys, turns), each, width):
+        bits[spot.astype(np.int64) - number * width] = True
     return pa.table([pa.array([number]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
 
 
 def build_filter(counts: DataFrame) -> Filter:
     """Gather the filter and the frequent tokens; both have a fixed bound on their size."""
     steps = counts.groupBy("pairs", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
-    entries, tokens, least, frequent = 0, 0, 1, 1
+    held, least, frequent = 0, 1, 1
     for level in range(max([1, *(r.level for r in steps)]), 0, -1):
         # keeping level L adds the n-grams of L, and one more entry for each higher one
         entries = sum(r.grams * (r.level - level + 1) for r in steps if r.level >= level)
         tokens = sum(r.grams for r in steps if r.level >= level and not r.pairs)
-        least = max(least, level + 1) if entries > FILTER_ENTRIES else least
+        if entries > MOST_ENTRIES:
+            least = max(least, level + 1)
+        else:
+            held = entries
         frequent = max(frequent, level + 1) if tokens > FREQUENT_TOKENS else frequent
-    kept = counts.where(F.col("level") >= least).withColumn("least", F.lit(least).cast("long"))
+    width = 8 * (held // _SEGMENTS + 128)
+    kept = counts.where(F.col("level") >= least).withColumns({"least": F.lit(least).cast("long"), "width": F.lit(width).cast("long")})
     segments = kept.groupBy(F.shiftrightunsigned("key", 56).alias("at")).applyInArrow(_segment, "segment long, bits binary")
     top = counts.where(~F.col("pairs") & (F.col("level") >= frequent)).select("key", "n").toArrow()
     keys, numbers = top["key"].to_numpy().astype(np.uint64), top["n"].to_numpy()
     order = np.argsort(keys)
     words = [r for r in steps if not r.pairs]
     found = {r.segment: bytes(r.bits) for r in segments.collect()}
-    return Filter(found, sum(r.n for r in words), sum(r.grams for r in words), (keys[order], numbers[order]), least)
+    return Filter(found, width, sum(r.n for r in words), sum(r.grams for r in words), (keys[order], numbers[order]), least)
 
 
 def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:

@@ -210,3 +210,16 @@ def test_nearest_vectors_match_brute_force(spark):
 @pytest.mark.parametrize("step", [near_duplicates.near_duplicate_classes, lambda d: packing.pack(d, read_tokenizer()), lambda d: language_model.score_texts(d, d)])
 def test_empty_tables(spark, step):
     assert step(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_filter_gives_counts_back_and_grows(spark):
+    texts = [" ".join(f"w{i}" for i in range(n) for _ in range(1 + i % 9)) for n in (400, 40_000)]
+    for text in texts:
+        counts = language_model.count_ngrams(spark.createDataFrame([(text,), (None,)], "text string"))
+        model = language_model.build_filter(counts)
+        rows = counts.collect()
+        found = model.count(np.array([r.key for r in rows], np.int64).astype(np.uint64))
+        true = language_model._COUNTS[[r.level for r in rows]]
+        assert model.least == 1 and (found >= true).all() and (found == true).mean() > 0.95
+        entries = sum(r.level for r in rows)
+        assert entries <= len(model.data) <= entries + 256 * 129  # a byte each, and a little room per segment
