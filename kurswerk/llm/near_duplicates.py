@@ -13,12 +13,17 @@ together; those that its signature rules out choose again among themselves, for
 meets in many buckets. What is left is verified exactly: the Jaccard similarity of
 the two shingle sets must reach ``SIMILARITY``. Classes are connected components.
 
+A text may be similar to members of a class but not to the one it was paired with.
+So texts outside their bucket's largest class are then held against all others
+there, in blocks, and the ``CLOSEST`` ones by signature are verified as well.
+
 Equal texts are merged first, so a group of copies of any size is one text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,8 @@ REGISTERS = BANDS * BAND_ROWS
 ROUNDS = 3
 # an estimate from 125 registers is this far off for one pair in a hundred million
 MARGIN = 0.2
+CLOSEST = 8
+BLOCK = 2048
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,14 +130,79 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], near], ["bucket", "pivot", "id", "near"])
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a band and whose signatures allow the similarity, from ``id``, ``bands`` and ``signature``."""
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell (first three columns) at a time, from sorted rows."""
+    held, current = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)], 1)
+        cuts = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, len(keys)] if len(keys) else []
+        for first, last in pairwise(cuts):
+            if held and tuple(keys[first]) != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = tuple(keys[first])
+            held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each guest of a cell with the members of other classes whose signatures agree most with its own."""
+    for cell in _cells(batches):
+        ids, classes = cell["id"].to_numpy(), cell["class_id"].to_numpy()
+        guest = cell["guest"].to_numpy().astype(bool)
+        signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        members, member_classes, member_ids = signed[~guest], classes[~guest], ids[~guest]
+        left, right = [], []
+        for i in np.flatnonzero(guest):
+            agree = np.count_nonzero(members == signed[i], axis=1) / REGISTERS
+            near = np.flatnonzero((agree >= SIMILARITY - MARGIN) & (member_classes != classes[i]))
+            best = near[np.lexsort((member_ids[near], -agree[near]))[:CLOSEST]]
+            left += [ids[i]] * len(best)
+            right += member_ids[best].tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+
+def straggler_pairs(members: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Further pairs for texts outside the largest class (``classes``: ``id``, ``class_id``) of a bucket.
+
+    A bucket of two texts has been compared already. Others are cut into cells of at
+    most about ``BLOCK`` members and as many stragglers, whatever a bucket's size.
+    """
+    placed = members.select("bucket", "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    sizes = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class_id")).alias("most"), F.sum("n").alias("n"))
+    mixed = mixed.where("n > 2 AND n > most.n").select(
+        "bucket",
+        F.col("most.class_id").alias("largest"),
+        F.ceil(F.col("n") / BLOCK).alias("blocks"),
+        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("crowds"),
+    )
+    known = placed.join(mixed, "bucket").join(signed.select("id", "signature"), "id")
+    own = F.xxhash64("id")
+    every_block, every_crowd = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1)) for c in ("blocks", "crowds"))
+    columns = ["id", "class_id", "signature"]
+    hosts = known.select("bucket", F.pmod(own, "blocks").alias("block"), every_crowd.alias("crowd"), *columns, F.lit(0).alias("guest"))
+    guests = known.where("class_id <> largest").select(
+        "bucket", every_block.alias("block"), F.pmod(own, "crowds").alias("crowd"), *columns, F.lit(1).alias("guest")
+    )
+    cells = hosts.union(guests).repartition("bucket", "block", "crowd").sortWithinPartitions("bucket", "block", "crowd")
+    found = cells.mapInArrow(_closest, "a long, b long")
+    return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+
+
+def shared_bands(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets with more than one text, and their signatures with the number of their ``links``."""
     entries = texts.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(entries.join(shared, "bucket"), "buckets")
     links = members.groupBy("id").agg(F.sum("n").alias("links"))
     signed = texts.select("id", "signature").join(links, "id")
-    signed = materialize(signed, "signatures")
+    return members, materialize(signed, "signatures")
+
+
+def candidate_pairs(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a bucket's best connected text and those whose signatures allow the similarity."""
     open_members, pairs = members.select("bucket", "id"), []
     for _ in range(ROUNDS):
         known = open_members.join(signed, "id")
@@ -159,6 +231,17 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(enough).select("a", "b")
 
 
+def merged_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those that ``links`` connect; a text without a class is one of its own."""
+    for end in ("a", "b"):
+        own = classes.select(F.col("id").alias(end), "class_id")
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("class_id", end)).drop("class_id")
+    merged = materialize(connected_components(links), "merged-classes")
+    old = classes.join(merged.select(F.col("id").alias("class_id"), F.col("class_id").alias("to")), "class_id", "left")
+    old = old.select("id", F.coalesce("to", "class_id").alias("class_id"))
+    return old.union(merged.join(classes, "id", "left_anti").select("id", "class_id"))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``, the smallest id of its group of near duplicates.
 
@@ -174,8 +257,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     first = materialize(first, "texts")
     copies = sketches.select("k1", "k2", "doc_id").join(first.where("n > 1"), ["k1", "k2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     texts = sketches.where("NOT empty").join(first, ["k1", "k2"]).where("doc_id = id").select("id", "bands", "signature")
-    links = verified(candidate_pairs(texts), named)
+    members, signed = shared_bands(texts)
+    links = verified(candidate_pairs(members, signed), named)
     classes = connected_components(copies.union(links))
+    more = verified(straggler_pairs(members, signed, classes), named)
+    classes = merged_classes(classes, more)
     ids = sketches.select("doc_id").distinct()
     joined = ids.join(classes, F.col("doc_id") == F.col("id"), "left")
     return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
