@@ -14,8 +14,8 @@ meets in many buckets. What is left is verified exactly: the Jaccard similarity
 the two shingle sets must reach ``SIMILARITY``. Classes are connected components.
 
 A text may be similar to members of a class but not to the one it was paired with.
-So texts outside their bucket's largest class are then held against all others
-there, in blocks, and the ``CLOSEST`` ones by signature are verified as well.
+So texts outside their bucket's largest class are then compared exactly with all
+others there, block by block; only links found leave a block, not pairs.
 
 Equal texts are merged first, so a group of copies of any size is one text.
 """
@@ -42,8 +42,7 @@ REGISTERS = BANDS * BAND_ROWS
 ROUNDS = 3
 # an estimate from 125 registers is this far off for one pair in a hundred million
 MARGIN = 0.2
-CLOSEST = 8
-BLOCK = 2048
+BLOCK = 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,6 +129,15 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], near], ["bucket", "pivot", "id", "near"])
 
 
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and distinct ``shingles`` of the documents that ``ids`` names, repeated or not, in its only column."""
+    needed = ids.toDF("doc_id").distinct()
+    # one plan for every size: a broadcast that only small inputs allow would hide what this join moves
+    texts = documents.join(needed.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    sets = texts.mapInArrow(_sets, "id long, shingles array<int>")
+    return materialize(sets.where("size(shingles) > 0"), "shingles")
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of one cell (first three columns) at a time, from sorted rows."""
     held, current = [], None
@@ -146,25 +154,29 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each guest of a cell with the members of other classes whose signatures agree most with its own."""
+def _links_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link from each guest of a cell to every other class that has a similar member there."""
     for cell in _cells(batches):
-        ids, classes = cell["id"].to_numpy(), cell["class_id"].to_numpy()
-        guest = cell["guest"].to_numpy().astype(bool)
-        signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        members, member_classes, member_ids = signed[~guest], classes[~guest], ids[~guest]
-        left, right = [], []
+        guest = cell["guest"].to_numpy() == 1
+        ids, classes, sets = cell["id"].to_numpy(), cell["class_id"].to_numpy(), cell["shingles"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        found, place = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        held, left, right = np.zeros(len(found), bool), [], []
         for i in np.flatnonzero(guest):
-            agree = np.count_nonzero(members == signed[i], axis=1) / REGISTERS
-            near = np.flatnonzero((agree >= SIMILARITY - MARGIN) & (member_classes != classes[i]))
-            best = near[np.lexsort((member_ids[near], -agree[near]))[:CLOSEST]]
-            left += [ids[i]] * len(best)
-            right += member_ids[best].tolist()
+            own = place[first[i] : first[i + 1]]
+            held[own] = True
+            common = np.add.reduceat(held[place], first[:-1], dtype=np.int64)
+            held[own] = False
+            near = np.flatnonzero((common >= SIMILARITY * (sizes + sizes[i] - common)) & (classes != classes[i]))
+            near = near[np.unique(classes[near], return_index=True)[1]]
+            left += [ids[i]] * len(near)
+            right += ids[near].tolist()
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
 
-def straggler_pairs(members: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Further pairs for texts outside the largest class (``classes``: ``id``, ``class_id``) of a bucket.
+def straggler_links(members: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Further links ``a``, ``b`` for texts outside the largest class (``classes``: ``id``, ``class_id``) of a bucket.
 
     A bucket of two texts has been compared already. Others are cut into cells of at
     most about ``BLOCK`` members and as many stragglers, whatever a bucket's size.
@@ -178,17 +190,17 @@ def straggler_pairs(members: DataFrame, signed: DataFrame, classes: DataFrame) -
         F.ceil(F.col("n") / BLOCK).alias("blocks"),
         F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("crowds"),
     )
-    known = placed.join(mixed, "bucket").join(signed.select("id", "signature"), "id")
+    known = materialize(placed.join(mixed, "bucket"), "mixed-buckets")
+    known = known.join(shingle_sets(documents, known.select("id")), "id")
     own = F.xxhash64("id")
     every_block, every_crowd = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1)) for c in ("blocks", "crowds"))
-    columns = ["id", "class_id", "signature"]
+    columns = ["id", "class_id", "shingles"]
     hosts = known.select("bucket", F.pmod(own, "blocks").alias("block"), every_crowd.alias("crowd"), *columns, F.lit(0).alias("guest"))
     guests = known.where("class_id <> largest").select(
         "bucket", every_block.alias("block"), F.pmod(own, "crowds").alias("crowd"), *columns, F.lit(1).alias("guest")
     )
     cells = hosts.union(guests).repartition("bucket", "block", "crowd").sortWithinPartitions("bucket", "block", "crowd")
-    found = cells.mapInArrow(_closest, "a long, b long")
-    return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    return cells.mapInArrow(_links_in_cells, "a long, b long").distinct()
 
 
 def shared_bands(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -220,10 +232,7 @@ def candidate_pairs(members: DataFrame, signed: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # one plan for every size: a broadcast that only small inputs allow would hide what this join moves
-    texts = documents.join(needed.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_sets, "id long, shingles array<int>"), "shingles")
+    sets = shingle_sets(documents, pairs.select("a").union(pairs.select("b")))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     common = F.size(F.array_intersect("left", "right"))
@@ -260,8 +269,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members, signed = shared_bands(texts)
     links = verified(candidate_pairs(members, signed), named)
     classes = connected_components(copies.union(links))
-    more = verified(straggler_pairs(members, signed, classes), named)
-    classes = merged_classes(classes, more)
+    classes = merged_classes(classes, straggler_links(members, classes, named))
     ids = sketches.select("doc_id").distinct()
     joined = ids.join(classes, F.col("doc_id") == F.col("id"), "left")
     return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
