@@ -3,11 +3,13 @@
 Words and word pairs are counted over all training texts. A count is quantised to
 its logarithm, and an n-gram enters the filter once for every level up to its own,
 so probing one level after the other until a miss gives the count back. The filter
-grows with the n-grams, a byte for each entry, and goes to every worker. The probability of a token mixes that
-of its pair with the smoothed share of the token itself.
+grows with the n-grams, a byte for each entry, and goes to every worker. The
+probability of a token mixes that of its pair with the smoothed share of the token
+itself.
 
-A worker must be able to hold it, so it ends at ``MOST_ENTRIES``. If a corpus has more,
-the rarest n-grams stay out: the least level kept is the lowest one that fits.
+A worker must be able to hold the filter, so it ends at ``MOST_ENTRIES``. If a corpus
+has more, the rarest n-grams stay out of it, and tokens that need them are looked up
+by joins with the counts instead. So scores rest on all n-grams at every size.
 
 Beside it every text gets an exact unigram score. Counts of the most frequent
 tokens go to every worker; rarer tokens are looked up by a join.
@@ -36,6 +38,7 @@ PAIR_WEIGHT, PAIR_DOUBT = 0.4, 200.0
 _SEGMENTS = 256
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _FLUSH = 1 << 21
+_OPEN_FIELDS = ["own_key", "context_key", "pair_key", "own", "context", "pair"]
 
 
 def tokens_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,16 +99,25 @@ class Filter:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.counts[at], -1)
 
-    def log_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
+    def log_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+        """log10 of each token's probability after the one before it; which tokens are open, and what is known of them.
+
+        A token is open, with 0 for now, if one of its n-grams may be too rare for this filter.
+        """
         distinct, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         distinct[distinct == _START] = _END  # as many texts begin as end
         counts = self.count(distinct)[place]
-        own, context = counts[: len(tokens)], counts[len(tokens) :]
-        alone = (own + 0.5) / self.space
-        pairs = np.minimum(self.count(pair_keys(before, tokens)), context)
+        keys = [*np.split(distinct[place], 2), pair_keys(before, tokens)]
+        found = [*np.split(counts, 2), self.count(keys[2])]
+        is_open = np.any([n == 0 for n in found], 0) & (self.least > 1)
+        own, context, pairs = found
         weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
-        return np.log10(weight * pairs / np.maximum(context, 1) + (1 - weight) * alone)
+        chance = weight * np.minimum(pairs, context) / np.maximum(context, 1) + (1 - weight) * (own + 0.5) / self.space
+        # a count that is known needs no look-up: any other key will do, and spreads better than a frequent one
+        spread = mix(keys[2] + np.arange(len(tokens), dtype=np.uint64))
+        sought = [np.where(n > 0, spread, k)[is_open].astype(np.int64) for k, n in zip(keys, found, strict=True)]
+        rest = pa.StructArray.from_arrays([pa.array(c) for c in [*sought, *(n[is_open] for n in found)]], _OPEN_FIELDS)
+        return np.where(is_open, 0.0, np.log10(chance)), is_open, rest
 
 
 def _counted(keys: list[np.ndarray], pairs: bool, shift: int) -> pa.RecordBatch:
@@ -172,7 +184,7 @@ def _segment(table: pa.Table) -> pa.Table:
     return pa.table([pa.array([number]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
 
 
-def build_filter(counts: DataFrame) -> Filter:
+def build_filter(counts: DataFrame, most_entries: int = MOST_ENTRIES) -> Filter:
     """Gather the filter and the frequent tokens; both have a fixed bound on their size."""
     steps = counts.groupBy("pairs", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     held, least, frequent = 0, 1, 1
@@ -180,7 +192,7 @@ def build_filter(counts: DataFrame) -> Filter:
         # keeping level L adds the n-grams of L, and one more entry for each higher one
         entries = sum(r.grams * (r.level - level + 1) for r in steps if r.level >= level)
         tokens = sum(r.grams for r in steps if r.level >= level and not r.pairs)
-        if entries > MOST_ENTRIES:
+        if entries > most_entries:
             least = max(least, level + 1)
         else:
             held = entries
@@ -196,7 +208,21 @@ def build_filter(counts: DataFrame) -> Filter:
     return Filter(found, width, sum(r.n for r in words), sum(r.grams for r in words), (keys[order], numbers[order]), least)
 
 
-def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
+def open_scores(tokens: DataFrame, counts: DataFrame, model: Filter) -> DataFrame:
+    """``_open_row`` and its ``_open_sum``, the log10 probabilities of its open ``tokens`` from the counts that the filter lacks."""
+    count = F.get(F.lit(_COUNTS[: model.least].tolist()), F.col("level").cast("int"))
+    lacking = counts.where(F.col("level") < model.least)
+    for name in ("own", "context", "pair"):
+        grams = lacking.where(F.col("pairs") == (name == "pair")).select(F.col("key").alias(f"{name}_key"), count.alias("n"))
+        known = F.when(F.col(name) > 0, F.col(name)).otherwise(F.coalesce("n", F.lit(0.0)))
+        tokens = tokens.join(grams, f"{name}_key", "left").withColumn(name, known).drop("n", f"{name}_key")
+    context = F.col("context")
+    weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
+    chance = weight * F.least("pair", context) / F.greatest(context, F.lit(1.0)) + (1 - weight) * (F.col("own") + 0.5) / float(model.space)
+    return tokens.groupBy(F.col("row").alias("_open_row")).agg(F.sum(F.log10(chance)).alias("_open_sum"))
+
+
+def score_texts(rows: DataFrame, training: DataFrame, text: str = "text", most_entries: int = MOST_ENTRIES) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to rows; ``text`` is left out.
 
     ``training`` holds the texts to learn from in ``text``. Null texts are empty and
@@ -205,10 +231,10 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
     spark = rows.sparkSession
     ship_package(spark)
     counts = materialize(count_ngrams(training), "ngrams")
-    model = build_filter(counts)
+    model = build_filter(counts, most_entries)
     shared = spark.sparkContext.broadcast(model)
     others = [c for c in rows.columns if c != text]
-    names = [*others, "row", "n_tokens", "known", "sum", "score", "rare"]
+    names = [*others, "row", "n_tokens", "known", "sum", "score", "rare", "open"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, known = TaskContext.get().partitionId() << 36, shared.value
@@ -220,18 +246,21 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
                 seen = exact > 0
                 n = part.last - part.first
                 ends = np.concatenate([[0], np.cumsum(~seen)])[first].astype(np.int32)
+                chances, is_open, rest = known.log_probabilities(tokens, before)
+                open_ends = np.concatenate([[0], np.cumsum(is_open)])[first].astype(np.int32)
                 columns = [
                     np.arange(row, row + n),
                     np.diff(first),
                     sums_by_run(seen.astype(np.int64), first),
                     sums_by_run(np.where(seen, np.log10(np.maximum(exact, 0) + 0.5), 0.0), first),
-                    sums_by_run(known.log_probabilities(tokens, before), first),
+                    sums_by_run(chances, first),
                 ]
                 rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[~seen].astype(np.int64)))
                 row += n
-                yield pa.RecordBatch.from_arrays([*[c.slice(part.first, n) for c in batch.columns[1:]], *map(pa.array, columns), rare], names)
+                yield pa.RecordBatch.from_arrays([*[c.slice(part.first, n) for c in batch.columns[1:]], *map(pa.array, columns), rare, pa.ListArray.from_arrays(pa.array(open_ends), rest)], names)
 
-    numbers = "row long, n_tokens long, known long, sum double, score double, rare array<long>"
+    numbers = "row long, n_tokens long, known long, sum double, score double, rare array<long>, "
+    numbers += "open array<struct<own_key:long,context_key:long,pair_key:long,own:double,context:double,pair:double>>"
     schema = rows.select(*others).schema
     for field in spark.createDataFrame([], numbers).schema:
         schema = schema.add(field)
@@ -239,14 +268,19 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
     words = counts.where("NOT pairs").select("key", "n")
     found = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = found.groupBy(F.col("row").alias("_row")).agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_sum"), F.count("n").alias("_known"))
-    joined = scored.drop("rare").join(rare, F.col("row") == F.col("_row"), "left")
+    joined = scored.drop("rare", "open").join(rare, F.col("row") == F.col("_row"), "left")
+    full_score = F.col("score")
+    if model.least > 1:
+        rest = open_scores(scored.select("row", F.inline("open")), counts, model)
+        joined = joined.join(rest, F.col("row") == F.col("_open_row"), "left")
+        full_score += F.coalesce("_open_sum", F.lit(0.0))
     return joined.select(
         *others,
         "n_tokens",
         (F.col("known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("sum") + F.coalesce("_sum", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.space))).alias("base_score"),
-        "score",
+        full_score.alias("score"),
     )
 
 

@@ -80,6 +80,30 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert dict(near_duplicates.near_duplicate_classes(table).collect()) == {i: root(i) for i in parent}
 
 
+def test_texts_unlike_the_best_connected_one_join_their_class(spark):
+    # made-up copies of one text, each with a few words of its own: some pairs are similar, others just not
+    picker, base = random.Random(5), prose(21, 300).split()
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for k in picker.sample(range(300), picker.randint(4, 9)):
+            words[k] = f"{words[k]}{i}"
+        texts.append(words)
+    sets = [{tuple(w[k : k + 5]) for k in range(296)} for w in texts]
+    near = {i: {k for k in range(150) if len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])} for i in range(150)}
+    true = {}
+    for i in range(150):
+        todo = [i]
+        while todo:
+            k = todo.pop()
+            if k not in true:
+                true[k] = i
+                todo += near[k]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert 1 < len(set(true.values())) < 150
+    assert dict(near_duplicates.near_duplicate_classes(table).collect()) == true
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     kept = near_duplicates.keep_one_of_each_class(spark, documents, "")
     assert kept.columns == documents.columns
@@ -159,6 +183,16 @@ def test_unigram_scores_match_a_plain_count(documents):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_ngrams_beyond_the_filter_are_looked_up(spark, documents):
+    rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL").distinct()
+    whole = {r.doc_id: r.score for r in language_model.score_texts(rows, documents).collect()}
+    for most in (1, 300):
+        parts = language_model.score_texts(rows, documents, most_entries=most).collect()
+        assert len(parts) == len(whole)
+        for row in parts:  # a filter may take a few unseen n-grams for seen ones
+            assert row.score == pytest.approx(whole[row.doc_id], rel=0.02)
+
+
 def test_archives_round_trip(spark, tmp_dir):
     page, other = "<p>copy</p>" * 20, "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 9
     rows = [(5, "http://a/", page), (3, "http://b/ö x", page), (9, None, page), (1, "u", other), (2, "u", None), (4, "u", "short"), (6, "u", "short"), (None, "u", page), (7, "u", "")]
