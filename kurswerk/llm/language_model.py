@@ -114,9 +114,10 @@ class Filter:
         weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
         chance = weight * np.minimum(pairs, context) / np.maximum(context, 1) + (1 - weight) * (own + 0.5) / self.space
         # a count that is known needs no look-up: any other key will do, and spreads better than a frequent one
-        spread = mix(keys[2] + np.arange(len(tokens), dtype=np.uint64))
-        sought = [np.where(n > 0, spread, k)[is_open].astype(np.int64) for k, n in zip(keys, found, strict=True)]
-        rest = pa.StructArray.from_arrays([pa.array(c) for c in [*sought, *(n[is_open] for n in found)]], _OPEN_FIELDS)
+        at = np.flatnonzero(is_open)
+        spread = mix(keys[2][at] + at.astype(np.uint64))
+        sought = [np.where(n[at] > 0, spread, k[at]).astype(np.int64) for k, n in zip(keys, found, strict=True)]
+        rest = pa.StructArray.from_arrays([pa.array(c) for c in [*sought, *(n[at] for n in found)]], _OPEN_FIELDS)
         return np.where(is_open, 0.0, np.log10(chance)), is_open, rest
 
 
