@@ -32,7 +32,6 @@ from kurswerk.sources.tables import read_table
 MOST_ENTRIES = 1 << 27
 PROBES = 5
 LOG_BASE = 1.5
-LEAST_PAIR_COUNT = 2
 FREQUENT_TOKENS = 1 << 19
 PAIR_WEIGHT, PAIR_DOUBT = 0.4, 200.0
 _SEGMENTS = 256
@@ -137,15 +136,14 @@ def _counted(keys: list[np.ndarray], pairs: bool, shift: int) -> pa.RecordBatch:
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Add up the counts of one block; pairs below the least count are left out."""
+    """Add up the counts of one block."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
     found, place = np.unique(keys, return_inverse=True)
     sums = np.bincount(place, counts).astype(np.int64)
     pairs = table["pairs"][0].as_py()
-    kept = sums >= (LEAST_PAIR_COUNT if pairs else 1)
-    columns = [found[kept].astype(np.int64), sums[kept], levels(sums[kept])]
-    return pa.table([*map(pa.array, columns), pa.array([pairs] * int(kept.sum()), pa.bool_())], ["key", "n", "level", "pairs"])
+    columns = [found.astype(np.int64), sums, levels(sums)]
+    return pa.table([*map(pa.array, columns), pa.array([pairs] * len(found), pa.bool_())], ["key", "n", "level", "pairs"])
 
 
 def count_ngrams(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -183,6 +183,14 @@ def test_unigram_scores_match_a_plain_count(documents):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_pair_counts_match_a_plain_count(spark):
+    texts = ["sol y luna", "Sol y mar", "sol y", None, prose(4, 300)]
+    words = [[None, *(t or "").lower().split(), "\n"] for t in texts]
+    true = Counter(pair for w in words for pair in pairwise(w))
+    counts = language_model.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string")).where("pairs")
+    assert sorted(r.n for r in counts.collect()) == sorted(true.values()) and 1 in true.values()
+
+
 def test_ngrams_beyond_the_filter_are_looked_up(spark, documents):
     rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL").distinct()
     whole = {r.doc_id: r.score for r in language_model.score_texts(rows, documents).collect()}
