@@ -4,6 +4,9 @@ Trust starts at hosts whose pages the rules allow and follows links (personalise
 PageRank); distrust starts at hosts whose pages they block and goes against the
 links, to those who link there. A host is blocked if its distrust exceeds its trust
 by ``THRESHOLD``, where 1 is the distrust of a host whose pages are all blocked.
+
+Hosts that are linked to but have no pages here count as well: each of their paths
+that links name and the rules block weighs as much as a blocked page.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ DAMPING = 0.7
 THRESHOLD = 0.5
 ROUNDS = 15
 TOLERANCE = 0.001
-_LINKS = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
+_LINKS = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+[^?#"'\s>]*)"""
 
 
 class Rule(NamedTuple):
@@ -61,7 +64,7 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """``host`` and its ``trust`` and ``distrust`` after spreading both over ``links`` (``source``, ``target``, ``n``).
 
     ``hosts`` has the start values; they are kept at a share of 1 - ``DAMPING``. Links
-    to hosts without pages lead nowhere. Rounds end when little changes.
+    to other hosts lead nowhere. Rounds end when little changes.
     """
     out = links.groupBy(F.col("source").alias("a")).agg(F.sum("n").alias("all"))
     back = links.groupBy(F.col("target").alias("a")).agg(F.sum("n").alias("all"))
@@ -96,6 +99,15 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     return ranks.withColumns({c: F.col(c) / (1 - DAMPING) for c in ("trust", "distrust")})
 
 
+def blocked_targets(links: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` of hosts with blocked paths among ``links`` (``target``, ``path``).
+
+    Trust is 0: it would have no links to follow from a host without pages.
+    """
+    blocked = links.where(longest_rule(F.col("target"), F.col("path"), rules)["verdict"] == "block").select("target", "path").distinct()
+    return blocked.groupBy(F.col("target").alias("host")).agg(F.lit(0.0).alias("trust"), F.count("*").cast("double").alias("distrust"))
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages`` (with ``url`` and ``html``).
 
@@ -109,10 +121,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         F.count_if(F.col("found.verdict") == "allow").cast("double").alias("trust"),
         F.count_if(F.col("found.verdict") == "block").cast("double").alias("distrust"),
     )
-    links = judged.select(F.col("host").alias("source"), F.explode("links").alias("target"))
-    links = links.withColumn("target", lower_ascii(F.col("target"))).where("source <> '' AND source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
+    linked_hosts = F.array_distinct(F.transform("links", lambda link: lower_ascii(F.substring_index(link, "/", 1))))
+    links = judged.select(F.col("host").alias("source"), F.explode(linked_hosts).alias("target"))
+    links = links.where("source <> '' AND source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
     hosts = materialize(hosts, "hosts")
-    ranks = spread_trust(hosts, links).join(hosts.select("host", "pages"), "host")
+    # a link without a path leads to the root
+    path = F.concat(F.lit("/"), F.regexp_extract("link", "/(.*)", 1))
+    targets = judged.where("host <> ''").select(F.explode("links").alias("link"))
+    targets = targets.select(lower_ascii(F.substring_index("link", "/", 1)).alias("target"), path.alias("path"))
+    unseen = blocked_targets(targets, rules).join(hosts, "host", "left_anti")
+    seeds = materialize(hosts.select("host", "trust", "distrust").union(unseen), "seeds")
+    ranks = spread_trust(seeds, links).join(hosts.select("host", "pages"), "host")
     blocked = ranks.where(F.col("distrust") - F.col("trust") >= THRESHOLD * F.col("pages")).select(F.col("host").alias("blocked"))
     verdict = F.coalesce("found.verdict", F.when(F.col("blocked").isNotNull(), "block").otherwise("allow"))
     joined = judged.join(blocked, F.col("host") == F.col("blocked"), "left")

@@ -230,6 +230,15 @@ def test_url_rules_and_links(spark):
     ]
 
 
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    links = ["http://Bad.net", "//bad.net/x?y", "https://example.com/de/1", "http://example.com/en/1", "http://example.net/en/1"]
+    rows = [(i, f"http://site{i}.com/", f'<a href="{link}">x</a>') for i, link in enumerate(links)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), url_filter.RULES)
+    assert {r.page_id: r.verdict for r in got.collect()} == dict(enumerate(["block", "block", "allow", "allow", "allow"]))
+    alone = got.sparkSession.createDataFrame(rows[2:3], "page_id long, url string, html string")
+    assert url_filter.judge_urls(alone, url_filter.RULES).first().verdict == "block"
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(600, 8)))]
