@@ -1,10 +1,11 @@
-"""Near duplicates by ProbMinHash signatures of weighted word shingles.
+"""Near duplicates by MinHash signatures of word shingles.
 
-A text is its set of five-word shingles (lower case), each weighted by one plus the
-log of its count. Every shingle sends out arrivals of a Poisson process whose rate
-is its weight, each to a random register; a register keeps the shingle that came
-first. A shingle stops once its next arrival is later than all registers of its
-text. Two signatures agree in a register with the probability Jaccard similarity.
+A text is its set of five-word shingles (lower case); how often one occurs does not
+matter. Every shingle sends out arrivals of a Poisson process, each to a random
+register; a register keeps the shingle that came first. A shingle stops once its
+next arrival is later than all registers of its text. Two signatures agree in a
+register with a probability that is the Jaccard similarity of the two sets, the
+same that is verified in the end.
 
 Registers are banded. Texts that share a band are not paired with each other, but
 with the bucket's best connected text, which is what holds a group of copies
@@ -67,27 +68,26 @@ def shingles_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def signatures(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """ProbMinHash signatures, one line of registers per row; rows without shingles stay 0."""
+    """MinHash signatures of the sets of shingles, one line of registers per row; rows without shingles stay 0."""
     order = np.argsort(mix(shingle ^ mix(row.astype(np.uint64))), kind="stable")
     same = np.zeros(len(order), bool)
     same[1:] = (shingle[order[1:]] == shingle[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
-    first = np.flatnonzero(~same)
-    weight = 1 + np.log(np.diff(np.append(first, len(order))))
-    shingle, row = shingle[order[first]], row[order[first]]
+    first = order[~same]
+    shingle, row = shingle[first], row[first]
     arrival = np.full(rows * REGISTERS, np.inf)
     kept = np.zeros(rows * REGISTERS, np.uint64)
     at, turn = np.zeros(len(shingle)), 0
     while len(shingle):
         turn += 1
         draw = mix(shingle + np.uint64(turn * int(_STEP) % (1 << 64)))
-        at = at - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight
+        at = at - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
         register = row * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(arrival, register, at)
         won = arrival[register] == at
         kept[register[won]] = shingle[won]
         latest = arrival.reshape(rows, REGISTERS).max(1)
         live = at < latest[row]
-        shingle, row, weight, at = shingle[live], row[live], weight[live], at[live]
+        shingle, row, at = shingle[live], row[live], at[live]
     return kept.reshape(rows, REGISTERS)
 
 

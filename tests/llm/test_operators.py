@@ -104,6 +104,14 @@ def test_texts_unlike_the_best_connected_one_join_their_class(spark):
     assert dict(near_duplicates.near_duplicate_classes(table).collect()) == true
 
 
+def test_pairs_that_differ_in_an_often_repeated_line_are_found(spark):
+    texts = [f"{prose(50 + i, 64)} " + f"a b {name} c d e " * 60 for i in range(40) for name in ("ana", "eva")]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all(len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2], strict=True))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(table).collect()) == {i: i - i % 2 for i in range(80)}
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     kept = near_duplicates.keep_one_of_each_class(spark, documents, "")
     assert kept.columns == documents.columns
