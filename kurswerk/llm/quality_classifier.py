@@ -143,21 +143,25 @@ def fit_classifier(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS
     return model
 
 
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
+    return np.concatenate([*(model.scores(*text_features(p.data, p.offsets)) for p in text_slices(texts)), np.zeros(0)])
+
+
 def with_quality(rows: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely good) to rows; ``text`` itself is left out.
 
-    Null and empty texts hold no n-gram and get the score of the bias alone.
+    Null and empty texts hold no n-gram and get the score of the bias alone. An older
+    column ``score`` is replaced. A worker holds about 100 bytes for each byte of its
+    longest text.
     """
     spark = rows.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    others = [c for c in rows.columns if c != text]
+    others = [c for c in rows.columns if c not in (text, "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.scores(*text_features(p.data, p.offsets)) for p in text_slices(batch.column(0))]
-            values = pa.array(np.concatenate([*scores, np.zeros(0)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], values], [*others, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(_scores(batch.column(0), shared.value))], [*others, "score"])
 
     ordered = rows.select(text, *others)
     schema = rows.select(*others, F.lit(0.0).alias("score")).schema
@@ -194,5 +198,11 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, data_dir: str
     earlier filter may have removed the bad examples from the rows given here.
     """
     model = fit_classifier(labelled_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
-    scored = with_quality(documents.select(F.struct("*").alias("document"), "text"), model)
-    return scored.where("score >= 0.5").select("document.*")
+    shared = spark.sparkContext.broadcast(model)
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), shared.value) >= 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)

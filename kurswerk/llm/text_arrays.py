@@ -15,26 +15,33 @@ import numpy as np
 import pyarrow as pa
 
 # texts are handled in slices of about this many bytes, so temporary arrays stay small
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20240503).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_POWERS = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = 1_234_567_891, 987_654_323  # two bases modulo one prime give 62 bits
+_POWERS: dict[int, np.ndarray] = {}
 
 
-def _powers(n: int, inverse: bool = False) -> np.ndarray:
-    """The first ``n`` powers of the hash base, or of its inverse modulo 2**64."""
-    if len(_POWERS[inverse]) < n:
-        steps = np.full(max(n, SLICE_BYTES + (1 << 16)), _INVERSE if inverse else _BASE, np.uint64)
-        steps[0] = 1
-        _POWERS[inverse] = np.multiply.accumulate(steps)
-    return _POWERS[inverse][:n]
+def _reduce(x: np.ndarray) -> np.ndarray:
+    return x - x // _PRIME * _PRIME  # numpy divides by a constant much faster than it takes remainders
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo the prime, kept from call to call."""
+    known = _POWERS.get(base, np.ones(1, np.uint32))
+    if len(known) < n:
+        known = np.ones(1, np.uint64)
+        while len(known) < max(n, SLICE_BYTES + 1):
+            known = np.concatenate([known, _reduce(known * np.uint64(pow(base, len(known), int(_PRIME))))])
+        known = known[: max(n, SLICE_BYTES + 1)].astype(np.uint32)
+        if n <= SLICE_BYTES + 1:  # those of a very long text aren't worth their memory
+            _POWERS[base] = known
+    return known[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -95,22 +102,34 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 class RangeHash:
-    """Hashes of any byte ranges of one array, from one pass of prefix sums."""
+    """Hashes of any byte ranges of one array, from one pass of prefix sums.
+
+    The bytes are the digits of two numbers modulo a prime. A modulus of 2**64 would
+    be faster, but regular texts of two letters then share a hash.
+    """
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers(len(data)), out=self.sums[1:])
+        self.sums = []
+        for base in _BASES:
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data + np.uint64(1)) * _powers(base, len(data)), out=sums[1:])
+            self.sums.append(sums)
+
+    def _moved(self, base: int, sums: np.ndarray, start: np.ndarray | slice) -> np.ndarray:
+        inverse = _powers(pow(base, -1, int(_PRIME)), len(self.sums[0]))[start]
+        return _reduce(_reduce(sums) * inverse)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """One 64-bit hash per range; equal bytes give equal hashes wherever they stand."""
-        inverse = _powers(len(self.sums), inverse=True)
-        return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+        one, two = (self._moved(base, s[end] - s[start], start) for base, s in zip(_BASES, self.sums, strict=True))
+        return mix((one << np.uint64(32) | two) + mix((end - start).astype(np.uint64)))
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every window of ``width`` bytes, in order of position."""
-        if len(self.sums) <= width:
-            return self.sums[:0]
-        return mix((self.sums[width:] - self.sums[:-width]) * _powers(len(self.sums), inverse=True)[:-width])
+        if len(self.sums[0]) <= width:
+            return np.zeros(0, np.uint64)
+        one, two = (self._moved(b, s[width:] - s[:-width], slice(0, -width)) for b, s in zip(_BASES, self.sums, strict=True))
+        return mix(one << np.uint64(32) | two)
 
 
 def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
