@@ -10,8 +10,10 @@ As the statistics are frozen, the probabilities of all contexts are worked out
 once, and following the longest known context is a walk through a table. Many
 pieces of text walk at once, so a pass over a text costs two lookups a byte.
 
-Counts come from about ``SAMPLE_PER_LANGUAGE`` texts of each language, picked
-evenly by a hash of their id; every text is scored whole.
+Each language has a table of its own, with its most frequent contexts if there are more
+than ``TABLE_CELLS`` allows, so languages don't affect each other's code lengths. Counts come
+from about ``SAMPLE_PER_LANGUAGE`` texts of each language, picked evenly by a hash of
+their id; every text is scored whole.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from kurswerk.sources.tables import read_table
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 600
-TABLE_CELLS = 1 << 23  # bound of the probability table: contexts x bytes x languages
+TABLE_CELLS = 1 << 21  # bound of each language's table: its contexts x bytes
 UNDETERMINED = "und"
 _PIECE = 256
 
@@ -59,30 +61,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Model:
-    """Code lengths and moves for each known context, for all languages together."""
+    """Code lengths and moves for each known context of a language."""
 
-    def __init__(self, languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.ndarray):
-        self.languages = languages
-        wide = len(languages)
+    def __init__(self, gram: np.ndarray, count: np.ndarray):
         used = np.unique(gram & 255)
         self.symbol = np.full(256, len(used), np.int64)  # the last symbol stands for all other bytes
         self.symbol[used] = np.arange(len(used))
         symbols = len(used) + 1
-        most = max(1, TABLE_CELLS // (symbols * wide))
-        contexts = self._contexts(gram >> 8, count, most)
+        contexts = self._contexts(gram >> 8, count, max(1, TABLE_CELLS // symbols))
         states = sum(map(len, contexts))
-        self.bits = np.zeros((states, symbols + 1, wide), np.float32)  # one more symbol: past the end, costs nothing
+        self.bits = np.zeros((states, symbols + 1), np.float32)  # one more symbol: past the end, costs nothing
         self.move = np.zeros((states, symbols + 1), np.int32)
         others = 256 - len(used)
-        chance = np.full((1, symbols, wide), 1 / 256)
+        chance = np.full((1, symbols), 1 / 256)
         chance[:, -1] = others / 256
         first = 0
         for k, known in enumerate(contexts):
             mask = (1 << 8 * k) - 1
             at = np.searchsorted(known, gram >> 8 & mask)
             held = (at < len(known)) & (known[np.minimum(at, len(known) - 1)] == (gram >> 8 & mask))
-            counts = np.zeros((len(known), symbols, wide))
-            np.add.at(counts, (at[held], self.symbol[gram[held] & 255], language[held]), count[held])
+            counts = np.zeros((len(known), symbols))
+            np.add.at(counts, (at[held], self.symbol[gram[held] & 255]), count[held])
             shorter = chance[np.searchsorted(contexts[k - 1], known & (mask >> 8))] if k else chance
             chance = self._blend(counts, shorter)
             code = -np.log2(np.maximum(chance, 1e-30))
@@ -105,7 +104,7 @@ class Model:
 
     @staticmethod
     def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Escape method C with exclusion; a context that a language lacks leaves the shorter one's chances."""
+        """Escape method C with exclusion: what a context has not seen is left to the shorter one."""
         total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
         rest = np.where(counts > 0, 0, shorter)
         left = rest.sum(1, keepdims=True)
@@ -133,7 +132,7 @@ class Model:
             first += len(known)
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits that each language needs for each text. Texts are cut into pieces that walk side by side;
+        """Bits that the language needs for each text. Texts are cut into pieces that walk side by side;
         each piece first walks the bytes before it, which restores its context."""
         lengths = np.diff(offsets)
         pieces = -(-lengths // _PIECE)
@@ -146,19 +145,16 @@ class Model:
         inner = np.flatnonzero(number)
         for k in range(ORDER, 0, -1):
             state[inner] = self.move[state[inner], symbols[start[inner] - k]]
-        total = np.zeros((len(row), len(self.languages)))
+        total = np.zeros(len(row))
         for k in range(int((end - start).max()) if len(row) else 0):
             seen = symbols[np.where(start + k < end, start + k, len(data))]
             total += self.bits[state, seen]
             state = self.move[state, seen]
-        result = np.zeros((len(lengths), len(self.languages)))
-        np.add.at(result, row, total)
-        return result
+        return np.bincount(row, total, minlength=len(lengths))
 
 
-def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
-    """Learn from rows of ``doc_id``, ``lang`` and ``text``; rows without text or language are ignored.
-    None if nothing is left to learn from."""
+def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, Model]:
+    """A model per language from rows of ``doc_id``, ``lang`` and ``text``; rows without text or language are ignored."""
     ship_package(labelled.sparkSession)
     known = labelled.where("lang IS NOT NULL AND length(text) > 0")
     # one number per language reaches the driver, so the sample is taken in the scan and no text is shuffled
@@ -168,34 +164,34 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
         picked |= (F.col("lang") == language) & (place < sample_per_language / size)
     sample = known.where(picked)
     counts = sample.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    if counts.empty:
-        return None
-    languages = sorted(counts["lang"].unique())
-    number = counts["lang"].map({name: i for i, name in enumerate(languages)})
-    return Model(languages, number.to_numpy(), counts["gram"].to_numpy(), counts["n"].to_numpy())
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().sort_by("lang")
+    names = counts["lang"].combine_chunks().dictionary_encode()
+    languages, first = names.dictionary.to_pylist(), np.searchsorted(names.indices.to_numpy(), np.arange(len(names.dictionary) + 1))
+    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    return {name: Model(gram[a:b], n[a:b]) for name, a, b in zip(languages, first[:-1], first[1:], strict=True)}
 
 
-def with_language(rows: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
+def with_language(rows: DataFrame, models: dict[str, Model], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to rows; ``text`` itself is left out.
 
     The score is the language's probability given the text, all languages being as
     likely before. Null texts and texts without a letter are ``und`` with score 0, as
-    is every text if no language is known. Ties go to the first language by name.
+    is every text if no language is known. Ties go to the first language by name. Older
+    columns of these names are replaced.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
-    others = [c for c in rows.columns if c != text]
+    shared = spark.sparkContext.broadcast(models)
+    others = [c for c in rows.columns if c not in (text, "lang_pred", "score")]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             names, scores = [], []
             for part in text_slices(batch.column(0)):
-                bits = known.code_lengths(part.data, part.offsets)
+                bits = np.stack([m.code_lengths(part.data, part.offsets) for m in known.values()], 1)
                 best = bits.argmin(1)
-                names.append(np.array(known.languages, object)[best])
+                names.append(np.array(list(known), object)[best])
                 scores.append(1 / np.exp2(-(bits - bits.min(1, keepdims=True))).sum(1))
             readable = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             names = np.where(readable, np.concatenate([*names, np.zeros(0, object)]), UNDETERMINED)
@@ -203,7 +199,7 @@ def with_language(rows: DataFrame, model: Model | None, text: str = "text") -> D
             columns = [*batch.columns[2:], pa.array(names, pa.string()), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*others, "lang_pred", "score"])
 
-    if model is None:
+    if not models:
         return rows.select(*others, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     schema = rows.select(*others, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
@@ -214,5 +210,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document; a quarter of the documents is never learned from."""
     documents = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = fit_languages(documents.where(~held_out))
-    return with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    models = fit_languages(documents.where(~held_out))
+    return with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), models)

@@ -34,6 +34,7 @@ PASSAGE = 400
 REACH = 256  # an anchor is less than this far from the start of its passages
 BEGINNING = PASSAGE - REACH + 1  # what all passages of an anchor hold after it
 HOT = 1 << 17
+COMMON = 1000
 _RUN = 1 << 15
 _BUCKET = 1 << 15
 _KEY = ["k1", "k2"]
@@ -255,8 +256,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has ``text`` and its key ``k1``, ``k2``, equal for equal texts. Spans may overlap.
     """
     anchors = materialize(texts.mapInArrow(_beginnings, "k1 long, k2 long, place int, beginning long"), "anchors")
-    counts = anchors.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = anchors.join(counts.hint("merge"), "beginning")
+    counts = materialize(anchors.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1"), "beginnings")
+    # the most common beginnings, fewer than COMMON of them, go to every task, so none of them fills one
+    common = F.broadcast(counts.where(F.col("n") > anchors.count() / COMMON))
+    rest = anchors.join(common, "beginning", "left_anti").join(counts.hint("merge"), "beginning")
+    repeated = anchors.join(common, "beginning").unionByName(rest)
     places = repeated.groupBy(*_KEY).agg(
         F.collect_set(F.when(F.col("n") <= HOT, F.col("place"))).alias("places"), F.collect_set(F.when(F.col("n") > HOT, F.col("place"))).alias("hot")
     )

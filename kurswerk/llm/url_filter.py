@@ -1,12 +1,13 @@
 """URL filter: rules for hosts and paths, and trust spread over links between hosts for all else.
 
 Trust starts at hosts whose pages the rules allow and follows links (personalised
-PageRank); distrust starts at hosts whose pages they block and goes against the
-links, to those who link there. A host is blocked if its distrust exceeds its trust
-by ``THRESHOLD``, where 1 is the distrust of a host whose pages are all blocked.
+PageRank), shared out among them. Distrust starts at hosts whose pages they block and goes
+against the links: a host takes over the distrust of those it links to, each by its share of
+the host's links, however many others link there. A host is blocked if its distrust exceeds
+its trust by ``THRESHOLD``, where 1 is what a host starts with whose pages are all blocked.
 
-Hosts that are linked to but have no pages here count as well: each of their paths
-that links name and the rules block weighs as much as a blocked page.
+Hosts that are linked to but have no pages here count as well: for them, the paths
+that links name stand for pages.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from kurswerk.sources.tables import read_table
 
 DAMPING = 0.7
 THRESHOLD = 0.5
-ROUNDS = 15
 TOLERANCE = 0.001
 _LINKS = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+[^?#"'\s>]*)"""
 
@@ -64,28 +64,23 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """``host`` and its ``trust`` and ``distrust`` after spreading both over ``links`` (``source``, ``target``, ``n``).
 
     ``hosts`` has the start values; they are kept at a share of 1 - ``DAMPING``. Links
-    to other hosts lead nowhere. Rounds end when little changes.
+    to other hosts lead nowhere. Each round changes less than the one before, and the
+    last one next to nothing.
     """
-    out = links.groupBy(F.col("source").alias("a")).agg(F.sum("n").alias("all"))
-    back = links.groupBy(F.col("target").alias("a")).agg(F.sum("n").alias("all"))
-    share = (F.col("n") / F.col("all")).alias("share")
-    forward = links.withColumnRenamed("source", "a").join(out, "a").select("a", F.col("target").alias("b"), share, F.lit(True).alias("trusts"))
-    against = links.withColumnRenamed("target", "a").join(back, "a").select("a", F.col("source").alias("b"), share, F.lit(False).alias("trusts"))
-    edges = materialize(forward.union(against), "host-edges")
+    out = links.groupBy("source").agg(F.sum("n").alias("all"))
+    edges = materialize(links.join(out, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host-edges")
     ranks = hosts.select("host", "trust", "distrust")
     if edges.isEmpty():
         return ranks
-    for _ in range(ROUNDS):
-        sent = edges.join(ranks, F.col("a") == F.col("host"))
-        got = sent.groupBy("b").agg(
-            F.sum(F.when(F.col("trusts"), F.col("trust") * F.col("share"))).alias("more_trust"),
-            F.sum(F.when(~F.col("trusts"), F.col("distrust") * F.col("share"))).alias("more_distrust"),
-        )
-        start = hosts.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
-        new = start.join(got, F.col("host") == F.col("b"), "left").select(
+    start = hosts.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
+    while True:
+        trusts = edges.join(ranks, F.col("source") == F.col("host")).select(F.col("target").alias("to"), (F.col("trust") * F.col("share")).alias("t2"), F.lit(0.0).alias("d2"))
+        doubts = edges.join(ranks, F.col("target") == F.col("host")).select(F.col("source").alias("to"), F.lit(0.0), F.col("distrust") * F.col("share"))
+        got = trusts.union(doubts).groupBy("to").agg(F.sum("t2").alias("t2"), F.sum("d2").alias("d2"))
+        new = start.join(got, F.col("host") == F.col("to"), "left").select(
             "host",
-            ((1 - DAMPING) * F.col("t") + DAMPING * F.coalesce("more_trust", F.lit(0.0))).alias("trust"),
-            ((1 - DAMPING) * F.col("d") + DAMPING * F.coalesce("more_distrust", F.lit(0.0))).alias("distrust"),
+            ((1 - DAMPING) * F.col("t") + DAMPING * F.coalesce("t2", F.lit(0.0))).alias("trust"),
+            ((1 - DAMPING) * F.col("d") + DAMPING * F.coalesce("d2", F.lit(0.0))).alias("distrust"),
         )
         new = materialize(new, "host-ranks")
         old = ranks.select(F.col("host").alias("_host"), F.col("trust").alias("t"), F.col("distrust").alias("d"))
@@ -95,17 +90,17 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
         change, total = moved.first()
         ranks = new
         if change <= TOLERANCE * (total or 1):
-            break
-    return ranks.withColumns({c: F.col(c) / (1 - DAMPING) for c in ("trust", "distrust")})
+            return ranks.withColumns({c: F.col(c) / (1 - DAMPING) for c in ("trust", "distrust")})
 
 
 def blocked_targets(links: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of hosts with blocked paths among ``links`` (``target``, ``path``).
+    """``host``, ``trust`` and ``distrust``, its share of blocked paths among ``links`` (``target``, ``path``).
 
     Trust is 0: it would have no links to follow from a host without pages.
     """
-    blocked = links.where(longest_rule(F.col("target"), F.col("path"), rules)["verdict"] == "block").select("target", "path").distinct()
-    return blocked.groupBy(F.col("target").alias("host")).agg(F.lit(0.0).alias("trust"), F.count("*").cast("double").alias("distrust"))
+    blocked = F.coalesce(longest_rule(F.col("target"), F.col("path"), rules)["verdict"] == "block", F.lit(False))
+    paths = links.select("target", "path").distinct()
+    return paths.groupBy(F.col("target").alias("host")).agg(F.lit(0.0).alias("trust"), F.avg(blocked.cast("double")).alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -117,9 +112,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKS), F.lit(1))).alias("links"))
     judged = materialize(judged.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)), "judged-pages")
     hosts = judged.where("host <> ''").groupBy("host").agg(
-        F.count("*").alias("pages"),
-        F.count_if(F.col("found.verdict") == "allow").cast("double").alias("trust"),
-        F.count_if(F.col("found.verdict") == "block").cast("double").alias("distrust"),
+        (F.count_if(F.col("found.verdict") == "allow") / F.count("*")).alias("trust"),
+        (F.count_if(F.col("found.verdict") == "block") / F.count("*")).alias("distrust"),
     )
     linked_hosts = F.array_distinct(F.transform("links", lambda link: lower_ascii(F.substring_index(link, "/", 1))))
     links = judged.select(F.col("host").alias("source"), F.explode(linked_hosts).alias("target"))
@@ -130,9 +124,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     targets = judged.where("host <> ''").select(F.explode("links").alias("link"))
     targets = targets.select(lower_ascii(F.substring_index("link", "/", 1)).alias("target"), path.alias("path"))
     unseen = blocked_targets(targets, rules).join(hosts, "host", "left_anti")
-    seeds = materialize(hosts.select("host", "trust", "distrust").union(unseen), "seeds")
-    ranks = spread_trust(seeds, links).join(hosts.select("host", "pages"), "host")
-    blocked = ranks.where(F.col("distrust") - F.col("trust") >= THRESHOLD * F.col("pages")).select(F.col("host").alias("blocked"))
+    seeds = materialize(hosts.union(unseen), "seeds")
+    blocked = spread_trust(seeds, links).where(F.col("distrust") - F.col("trust") >= THRESHOLD).select(F.col("host").alias("blocked"))
     verdict = F.coalesce("found.verdict", F.when(F.col("blocked").isNotNull(), "block").otherwise("allow"))
     joined = judged.join(blocked, F.col("host") == F.col("blocked"), "left")
     return joined.select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))

@@ -151,17 +151,58 @@ def test_language_of_held_out_texts(spark):
     asked = spark.createDataFrame([(r[1], r[2]) for r in rows[60:]] + odd, "text string, lang string")
     for row in language_id.with_language(asked, model).collect():
         assert row.lang_pred == (row.lang or "und") and 0 <= row.score <= 1
-    assert language_id.fit_languages(spark.createDataFrame([], SCHEMA)) is None
+    assert {r.lang_pred for r in language_id.with_language(asked, {}).collect()} == {"und"}
+    assert language_id.fit_languages(spark.createDataFrame([], SCHEMA)) == {}
 
 
 def test_frozen_language_statistics_are_probabilities():
     grams = language_id._grams(np.frombuffer(b"banana bandana", np.uint8), np.array([0, 14]))
-    model = language_id.Model(["x"], np.zeros(14, int), grams.astype(np.int64), np.ones(14))
+    model = language_id.Model(grams.astype(np.int64), np.ones(14))
     others = 256 - (model.bits.shape[1] - 2)
-    chance = np.exp2(-model.bits[:, :-1, 0].astype(float))
+    chance = np.exp2(-model.bits[:, :-1].astype(float))
     assert np.allclose(chance[:, :-1].sum(1) + others * chance[:, -1], 1, atol=1e-5)
 
 
+def test_code_lengths_match_plain_escapes():
+    learned, asked = b"abracadabra cadabra", b"abra cadz abracab" * 30
+    padded = b" " * 4 + learned
+    counts = Counter((padded[i - k : i], padded[i]) for i in range(4, len(padded)) for k in range(5))
+
+    def chance(context, byte):
+        """Method C: shorter contexts share what is left, without the bytes that longer ones have seen."""
+        seen = {b: n for (c, b), n in counts.items() if c == context}
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return seen[byte] / (sum(seen.values()) + len(seen))
+        left = 1 - sum(shorter(b) for b in seen)
+        return len(seen) / (sum(seen.values()) + len(seen)) * shorter(byte) / left
+
+    grams = language_id._grams(np.frombuffer(learned, np.uint8), np.array([0, len(learned)]))
+    model = language_id.Model(grams.astype(np.int64), np.ones(len(grams)))
+    whole = b" " * 4 + asked
+    bits = -sum(math.log2(chance(whole[i - 4 : i], whole[i])) for i in range(4, len(whole)))
+    assert model.code_lengths(np.frombuffer(asked, np.uint8), np.array([0, len(asked)]))[0] == pytest.approx(bits, rel=1e-4)
+
+
+def test_languages_leave_each_other_alone(spark):
+    rows = [(i, prose(i, 40, f"w{i % 3} k{i % 3}x t{i % 3}".split()), f"l{i % 3}", "") for i in range(60)]
+    some, more = (language_id.fit_languages(spark.createDataFrame([r for r in rows if r[2] in names], SCHEMA)) for names in (["l1"], ["l0", "l1", "l2"]))
+    assert np.array_equal(some["l1"].bits, more["l1"].bits) and np.array_equal(some["l1"].move, more["l1"].move)
+
+
+def test_regular_words_keep_their_own_ids(spark):
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, copy string").coalesce(1)
+    for row in encoding.encode(rows, read_tokenizer()).collect():
+        assert np.frombuffer(bytes(row.ids), "<u4").tolist() == tokenizer.encode(row.copy, add_special_tokens=False).ids
+
+
 def test_classifier_on_held_out_texts(spark):
     noise = "$$$ ### !!!".split()
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60, noise), i % 2) for i in range(200)]
@@ -247,6 +288,14 @@ def test_links_to_blocked_hosts_without_pages_count(spark):
     assert url_filter.judge_urls(alone, url_filter.RULES).first().verdict == "block"
 
 
+def test_many_sites_that_link_to_a_blocked_host_are_judged_like_one(spark):
+    rows = [(i, f"http://site{i}.com/", '<a href="http://bad.net/x">x</a>') for i in range(20)]
+    rows += [(20, "http://other.com/", '<a href="http://bad.net/">x</a> <a href="http://fine.com/">x</a> <a href="http://good.com/">x</a>')]
+    for chosen in (rows[:1], rows):
+        got = url_filter.judge_urls(spark.createDataFrame(chosen, "page_id long, url string, html string"), url_filter.RULES)
+        assert {r.page_id for r in got.collect() if r.verdict == "block"} == {r[0] for r in chosen} - {20}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(600, 8)))]
