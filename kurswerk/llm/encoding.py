@@ -20,12 +20,12 @@ def encode(rows: DataFrame, definition: str, text: str = "text") -> DataFrame:
 
     Both equal what the tokenizer gives for the whole text without special tokens;
     a null text is empty. The tokenizer must treat words on their own, as one that
-    drops white space does.
+    drops white space does. Older columns ``ids`` and ``decoded`` are replaced.
     """
     spark = rows.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(definition)
-    others = [c for c in rows.columns if c != text]
+    others = [c for c in rows.columns if c not in (text, "ids", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table_of(ChunkTable, shared.value)

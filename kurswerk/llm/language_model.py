@@ -7,6 +7,11 @@ grows with the n-grams, a byte for each entry, and goes to every worker. The
 probability of a token mixes that of its pair with the smoothed share of the token
 itself.
 
+A filter also finds a few n-grams that never occurred. Over a large vocabulary such false
+hits would add up to more than a whole, so a pair can raise a token's share only by a factor
+that grows as hits by chance get rarer, level by level. With counts of pairs rounded
+down and those of what they follow rounded up, the probabilities after any token stay within 1.
+
 A worker must be able to hold the filter, so it ends at ``MOST_ENTRIES``. If a corpus
 has more, the rarest n-grams stay out of it, and tokens that need them are looked up
 by joins with the counts instead. So scores rest on all n-grams at every size.
@@ -34,10 +39,12 @@ PROBES = 5
 LOG_BASE = 1.5
 FREQUENT_TOKENS = 1 << 19
 PAIR_WEIGHT, PAIR_DOUBT = 0.4, 200.0
+FALSE_SHARE = 0.25  # what false hits of pairs may add up to
+FALSE_HITS = (1 - np.exp(-PROBES / 8)) ** PROBES  # with a byte for each entry
 _SEGMENTS = 256
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _FLUSH = 1 << 21
-_OPEN_FIELDS = ["own_key", "context_key", "pair_key", "own", "context", "pair"]
+_OPEN_FIELDS = ["own_key", "context_key", "pair_key", "own", "context", "pair", "rise"]
 
 
 def tokens_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,8 +66,12 @@ def levels(count: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(count) / np.log(LOG_BASE) + 1e-9).astype(np.int64)
 
 
-_COUNTS = np.concatenate([[0.0], np.sqrt(np.ceil(LOG_BASE ** np.arange(100.0) - 1e-9) * LOG_BASE ** np.arange(1, 101.0))])
-_COUNTS[1:3] = 1, 2
+# the least and the largest count of each level
+_LEAST = np.concatenate([[0.0], np.ceil(LOG_BASE ** np.arange(100.0) - 1e-9)])
+_MOST = np.concatenate([[0.0], np.ceil(LOG_BASE ** np.arange(1, 101.0) - 1e-9) - 1])
+# by what factor a pair of each level can raise a token's share, and what all shares are divided by for that
+_RISE = np.concatenate([[0.0], FALSE_SHARE / np.maximum(2 * FALSE_HITS, 1e-15) ** np.arange(1, 101.0).clip(max=9)])
+_ROOM = 1 + 2 * (FALSE_SHARE + FALSE_HITS)
 
 
 def _spots(keys: np.ndarray, level: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -79,9 +90,9 @@ class Filter:
         self.total, self.space, self.least = total, total + 0.5 * (distinct + 1), least
         self.keys, self.counts = frequent
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised counts: probe from the least level kept until a miss."""
-        found, live, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.least
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of counts: probe one after the other until a miss. Below the least level kept, hits are false."""
+        found, live, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
         while len(live):
             held = np.ones(len(live), bool)
             for spot in _spots(keys[live], np.array([level]), self.width):
@@ -89,7 +100,7 @@ class Filter:
             live = live[held]
             found[live] = level
             level += 1
-        return _COUNTS[np.minimum(found, 100)]
+        return np.where(found < self.least, 0, np.minimum(found, 100))
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
         """Exact counts of frequent tokens, -1 for others."""
@@ -105,19 +116,22 @@ class Filter:
         """
         distinct, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         distinct[distinct == _START] = _END  # as many texts begin as end
-        counts = self.count(distinct)[place]
+        exact, level, pair_level = self.exact(distinct), self.level(distinct), self.level(pair_keys(before, tokens))
         keys = [*np.split(distinct[place], 2), pair_keys(before, tokens)]
-        found = [*np.split(counts, 2), self.count(keys[2])]
+        own = np.where(exact >= 0, exact, _LEAST[level])[place[: len(tokens)]]
+        context = np.where(exact >= 0, exact, _MOST[level])[place[len(tokens) :]]
+        found = [own, context, _LEAST[pair_level]]
         is_open = np.any([n == 0 for n in found], 0) & (self.least > 1)
-        own, context, pairs = found
+        share, rise = (own + 0.5) / self.space, _RISE[pair_level]
         weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
-        chance = weight * np.minimum(pairs, context) / np.maximum(context, 1) + (1 - weight) * (own + 0.5) / self.space
+        follows = np.minimum(found[2] / np.maximum(context, 1), rise * share) / _ROOM
         # a count that is known needs no look-up: any other key will do, and spreads better than a frequent one
         at = np.flatnonzero(is_open)
         spread = mix(keys[2][at] + at.astype(np.uint64))
         sought = [np.where(n[at] > 0, spread, k[at]).astype(np.int64) for k, n in zip(keys, found, strict=True)]
-        rest = pa.StructArray.from_arrays([pa.array(c) for c in [*sought, *(n[at] for n in found)]], _OPEN_FIELDS)
-        return np.where(is_open, 0.0, np.log10(chance)), is_open, rest
+        known = [*(n[at] for n in found), rise[at]]
+        rest = pa.StructArray.from_arrays([pa.array(c) for c in [*sought, *known]], _OPEN_FIELDS)
+        return np.where(is_open, 0.0, np.log10(weight * follows + (1 - weight) * share)), is_open, rest
 
 
 def _counted(keys: list[np.ndarray], pairs: bool, shift: int) -> pa.RecordBatch:
@@ -173,9 +187,8 @@ def count_ngrams(documents: DataFrame) -> DataFrame:
 
 def _segment(table: pa.Table) -> pa.Table:
     keys = table["key"].to_numpy().astype(np.uint64)
-    level, least, width = table["level"].to_numpy(), table["least"][0].as_py(), table["width"][0].as_py()
-    turns = level - least + 1
-    each = np.repeat(least, len(keys)).repeat(turns) + np.arange(turns.sum()) - np.repeat(np.cumsum(turns) - turns, turns)
+    turns, width = table["level"].to_numpy(), table["width"][0].as_py()
+    each = 1 + np.arange(turns.sum()) - np.repeat(np.cumsum(turns) - turns, turns)
     bits = np.zeros(width, bool)
     number = int(keys[0] >> np.uint64(56))
     for spot in _spots(np.repeat(keys, turns), each, width):
@@ -188,8 +201,7 @@ def build_filter(counts: DataFrame, most_entries: int = MOST_ENTRIES) -> Filter:
     steps = counts.groupBy("pairs", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     held, least, frequent = 0, 1, 1
     for level in range(max([1, *(r.level for r in steps)]), 0, -1):
-        # keeping level L adds the n-grams of L, and one more entry for each higher one
-        entries = sum(r.grams * (r.level - level + 1) for r in steps if r.level >= level)
+        entries = sum(r.grams * r.level for r in steps if r.level >= level)
         tokens = sum(r.grams for r in steps if r.level >= level and not r.pairs)
         if entries > most_entries:
             least = max(least, level + 1)
@@ -197,7 +209,7 @@ def build_filter(counts: DataFrame, most_entries: int = MOST_ENTRIES) -> Filter:
             held = entries
         frequent = max(frequent, level + 1) if tokens > FREQUENT_TOKENS else frequent
     width = 8 * (held // _SEGMENTS + 128)
-    kept = counts.where(F.col("level") >= least).withColumns({"least": F.lit(least).cast("long"), "width": F.lit(width).cast("long")})
+    kept = counts.where(F.col("level") >= least).withColumn("width", F.lit(width).cast("long"))
     segments = kept.groupBy(F.shiftrightunsigned("key", 56).alias("at")).applyInArrow(_segment, "segment long, bits binary")
     top = counts.where(~F.col("pairs") & (F.col("level") >= frequent)).select("key", "n").toArrow()
     keys, numbers = top["key"].to_numpy().astype(np.uint64), top["n"].to_numpy()
@@ -209,15 +221,20 @@ def build_filter(counts: DataFrame, most_entries: int = MOST_ENTRIES) -> Filter:
 
 def open_scores(tokens: DataFrame, counts: DataFrame, model: Filter) -> DataFrame:
     """``_open_row`` and its ``_open_sum``, the log10 probabilities of its open ``tokens`` from the counts that the filter lacks."""
-    count = F.get(F.lit(_COUNTS[: model.least].tolist()), F.col("level").cast("int"))
     lacking = counts.where(F.col("level") < model.least)
-    for name in ("own", "context", "pair"):
-        grams = lacking.where(F.col("pairs") == (name == "pair")).select(F.col("key").alias(f"{name}_key"), count.alias("n"))
+    for name, numbers in (("own", _LEAST), ("context", _MOST), ("pair", _LEAST)):
+        count, rise = (F.get(F.lit(n[: model.least].tolist()), F.col("level").cast("int")) for n in (numbers, _RISE))
+        grams = lacking.where(F.col("pairs") == (name == "pair")).select(F.col("key").alias(f"{name}_key"), count.alias("n"), rise.alias("more"))
         known = F.when(F.col(name) > 0, F.col(name)).otherwise(F.coalesce("n", F.lit(0.0)))
-        tokens = tokens.join(grams, f"{name}_key", "left").withColumn(name, known).drop("n", f"{name}_key")
+        tokens = tokens.join(grams, f"{name}_key", "left").withColumn(name, known)
+        if name == "pair":
+            tokens = tokens.withColumn("rise", F.greatest("rise", F.coalesce("more", F.lit(0.0))))
+        tokens = tokens.drop("n", "more", f"{name}_key")
     context = F.col("context")
     weight = PAIR_WEIGHT * context / (context + PAIR_DOUBT)
-    chance = weight * F.least("pair", context) / F.greatest(context, F.lit(1.0)) + (1 - weight) * (F.col("own") + 0.5) / float(model.space)
+    share = (F.col("own") + 0.5) / float(model.space)
+    follows = F.least(F.col("pair") / F.greatest(context, F.lit(1.0)), F.col("rise") * share) / float(_ROOM)
+    chance = weight * follows + (1 - weight) * share
     return tokens.groupBy(F.col("row").alias("_open_row")).agg(F.sum(F.log10(chance)).alias("_open_sum"))
 
 
@@ -225,14 +242,16 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text", most_e
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to rows; ``text`` is left out.
 
     ``training`` holds the texts to learn from in ``text``. Null texts are empty and
-    have one token, the end. Repeated rows count and are scored each on their own.
+    have one token, the end. Repeated rows count and are scored each on their own. Older
+    columns of these names are replaced.
     """
     spark = rows.sparkSession
     ship_package(spark)
     counts = materialize(count_ngrams(training), "ngrams")
     model = build_filter(counts, most_entries)
     shared = spark.sparkContext.broadcast(model)
-    others = [c for c in rows.columns if c != text]
+    results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    others = [c for c in rows.columns if c not in (text, *results)]
     names = [*others, "row", "n_tokens", "known", "sum", "score", "rare", "open"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +278,7 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text", most_e
                 yield pa.RecordBatch.from_arrays([*[c.slice(part.first, n) for c in batch.columns[1:]], *map(pa.array, columns), rare, pa.ListArray.from_arrays(pa.array(open_ends), rest)], names)
 
     numbers = "row long, n_tokens long, known long, sum double, score double, rare array<long>, "
-    numbers += "open array<struct<own_key:long,context_key:long,pair_key:long,own:double,context:double,pair:double>>"
+    numbers += "open array<struct<own_key:long,context_key:long,pair_key:long,own:double,context:double,pair:double,rise:double>>"
     schema = rows.select(*others).schema
     for field in spark.createDataFrame([], numbers).schema:
         schema = schema.add(field)

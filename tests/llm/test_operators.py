@@ -9,12 +9,14 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kurswerk.llm import archives, encoding, language_id, language_model, near_duplicates, packing, quality_classifier
 from kurswerk.llm import quality_rules, url_filter, vector_search
+from kurswerk.llm.text_arrays import text_slices
 from kurswerk.llm.token_ids import read_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -250,6 +252,26 @@ def test_ngrams_beyond_the_filter_are_looked_up(spark, documents):
             assert row.score == pytest.approx(whole[row.doc_id], rel=0.02)
 
 
+def test_probabilities_add_up_to_at_most_one(spark):
+    # made-up texts with frequent and rare words
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(400)) for _ in range(250)]
+    counts = language_model.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model = language_model.build_filter(counts)
+    part = next(text_slices(pa.array([" ".join(sorted({w for t in texts for w in t.split()}))])))
+    words = np.unique(language_model.tokens_of(part)[0])
+    ends = words[np.random.default_rng(1).choice(len(words), 200)]
+    totals = [np.sum(10.0 ** model.log_probabilities(words, np.full(len(words), before))[0]) for before in ends]
+    assert len(words) > 2000 and 0.5 < min(totals) and max(totals) <= 1
+
+
+def test_seen_pairs_score_higher(spark):
+    training = spark.createDataFrame([("alpha beta " * 50 + "gamma delta " * 50,)], "text string")
+    rows = spark.createDataFrame([("alpha beta",), ("alpha delta",)], "text string").withColumn("copy", F.col("text"))
+    score = {r.copy: r.score for r in language_model.score_texts(rows, training).collect()}
+    assert score["alpha beta"] > score["alpha delta"]
+
+
 def test_archives_round_trip(spark, tmp_dir):
     page, other = "<p>copy</p>" * 20, "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 9
     rows = [(5, "http://a/", page), (3, "http://b/ö x", page), (9, None, page), (1, "u", other), (2, "u", None), (4, "u", "short"), (6, "u", "short"), (None, "u", page), (7, "u", "")]
@@ -326,8 +348,8 @@ def test_filter_gives_counts_back_and_grows(spark):
         counts = language_model.count_ngrams(spark.createDataFrame([(text,), (None,)], "text string"))
         model = language_model.build_filter(counts)
         rows = counts.collect()
-        found = model.count(np.array([r.key for r in rows], np.int64).astype(np.uint64))
-        true = language_model._COUNTS[[r.level for r in rows]]
+        found = model.level(np.array([r.key for r in rows], np.int64).astype(np.uint64))
+        true = np.array([r.level for r in rows])
         assert model.least == 1 and (found >= true).all() and (found == true).mean() > 0.95
         entries = sum(r.level for r in rows)
         assert entries <= len(model.data) <= entries + 256 * 129  # a byte each, and a little room per segment
