@@ -73,13 +73,13 @@ def cut_at_marker(c, marker: str = RELATED_NEWS_MARKER) -> Column:
 def parse_grouped_int(c) -> Column:
     """First token without ``.`` group separators, as a long; null if not a whole number."""
     token = F.replace(first_token(c), F.lit("."), F.lit(""))
-    return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("long"))
+    return F.when(token.rlike(r"\A[0-9]+\z"), token.try_cast("long"))
 
 
 def parse_decimal_comma(c) -> Column:
     """``2,1`` → 2.1, ``+0,5`` → 0.5; anything else (``...``, ``-``, ``1.234,5``) → null."""
     col = _c(c)
-    ok = col.rlike(r"^[+-]?[0-9]+(,[0-9]+)?$")
+    ok = col.rlike(r"\A[+-]?[0-9]+(,[0-9]+)?\z")
     return F.when(ok, F.replace(col, F.lit(","), F.lit(".")).try_cast("double"))
 
 

@@ -32,6 +32,24 @@ ARTICLE_URL = r"/artikel/"
 PROFILE_URL = r"/wertpapier/"
 
 
+# What a URL must contain to be of a kind; the first match counts.
+URL_PARTS = {
+    "/aktien/suche/seg": "listing",
+    "/suche?q=": "instrument",
+    "/news/": "overview",
+    "/artikel/": "article",
+    "/wertpapier/": "profile",
+}
+
+
+def page_kind(url: str = "url") -> Column:
+    """The kind of page that a URL leads to, ``other`` if none of the known ones."""
+    kind = F.lit("other")
+    for part, name in reversed(URL_PARTS.items()):
+        kind = F.when(F.contains(F.col(url), F.lit(part)), name).otherwise(kind)
+    return kind
+
+
 def is_kind(pattern: str, url: str = "url") -> Column:
     return F.col(url).rlike(pattern)
 

@@ -13,13 +13,6 @@ from kurswerk.session import fresh_dir, ship_package
 from kurswerk.sources.tables import read_table
 
 KINDS = ["listing", "instrument", "overview", "article"]
-_URL_PARTS = {
-    "/aktien/suche/seg": "listing",
-    "/suche?q=": "instrument",
-    "/news/": "overview",
-    "/artikel/": "article",
-    "/wertpapier/": "profile",
-}
 
 
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +59,6 @@ def failed_pages(spark: SparkSession, data_dir: str, report_dir: str | None = No
     parsed = pg.parse_usable_kinds(captures, kinds).select("url", F.col("kind").alias("parsed_as"), "results_text", "headline", "teaser")
     lonely = news.unpaginated_of(captures).select(F.col("page_url").alias("url"), F.lit(True).alias("lonely"))
     pages = pg.resolve(captures).join(parsed, "url", "left").join(lonely, "url", "left")
-    kind = F.lit("other")
-    for part, name in reversed(_URL_PARTS.items()):
-        kind = F.when(F.contains("url", F.lit(part)), name).otherwise(kind)
     as_ = F.col("parsed_as")
     healthy = F.coalesce(F.contains("results_text", F.lit("Ergebnisse")), F.lit(False))
     reason = (
@@ -79,7 +69,7 @@ def failed_pages(spark: SparkSession, data_dir: str, report_dir: str | None = No
         .when(F.col("lonely"), "no_pagination")
     )
     report = pages.select(
-        "url", kind.alias("kind"), reason.alias("reason"), F.col("chosen_capture_id").alias("capture_id"), "attempts", "last_status"
+        "url", pg.page_kind().alias("kind"), reason.alias("reason"), F.col("chosen_capture_id").alias("capture_id"), "attempts", "last_status"
     ).where("reason IS NOT NULL")
     report_dir = report_dir or fresh_dir(spark, "failed-pages")
     report.write.mode("overwrite").parquet(report_dir)

@@ -66,8 +66,8 @@ def inflation_of(cpi: DataFrame) -> DataFrame:
     Only ``MONAT01``…``MONAT12`` rows of four-digit years are kept; the rate is
     the year-on-year change in percent, read with a decimal comma, over 100.
     """
-    month = F.regexp_extract("month_code", r"^MONAT(0[1-9]|1[0-2])$", 1)
-    year_ok = F.col("zeit").rlike(r"^[0-9]{4}$")
+    month = F.regexp_extract("month_code", r"\AMONAT(0[1-9]|1[0-2])\z", 1)
+    year_ok = F.col("zeit").rlike(r"\A[0-9]{4}\z")
     return cpi.where(year_ok & (month != "")).select(
         F.make_date(F.col("zeit").cast("int"), month.cast("int"), F.lit(1)).alias("date"),
         (parse_decimal_comma("yoy_change_pct") / 100).alias("inflation_rate"),

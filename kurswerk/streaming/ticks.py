@@ -6,12 +6,12 @@ Both jobs run one ``foreachBatch`` function per micro-batch with a checkpoint:
   trade date; a batch is anti-joined with the landed partitions of the dates
   it touches, so the state lives in the table rather than in an ever-growing
   state store, and reprocessing a batch after a failure adds nothing.
-* **Daily closes** are a pure function of the landed reports: after landing,
-  the days touched by the batch are recomputed from the landed table and
-  their partitions of the close table are overwritten (dynamic partition
-  overwrite). Late reports, hours after later trades, therefore still change
-  their day, resent reports change nothing, and a restart from the
-  checkpoint converges to the same table.
+* **Daily closes** never look back at earlier reports. Spark's state store
+  remembers which ``tick_id`` it has seen, and each batch adds one small row per
+  instrument and day it touches: its last trade and its sums. Such rows add up in
+  any order, so late reports still change their day, resent ones change nothing,
+  and a batch costs the same however long the day has been. A batch repeated
+  after a failure overwrites its own rows.
 """
 
 from __future__ import annotations
@@ -20,22 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kurswerk.plans.ticks import LATE_AFTER_SECONDS, daily_close_of, delay_seconds
+from kurswerk.plans.ticks import LATE_AFTER_SECONDS, delay_seconds
 from kurswerk.sources.files import path_exists, table_feed
 from kurswerk.sources.tables import SCHEMAS
 
 LANDED_SCHEMA = T.StructType(
     SCHEMAS["trade_ticks"].fields + [T.StructField("late", T.BooleanType()), T.StructField("date", T.DateType())]
 )
-CLOSE_SCHEMA = T.StructType(
-    [
-        T.StructField("isin", T.StringType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("trades", T.LongType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
+CLOSE_SCHEMA = "isin string, date date, last struct<ts:timestamp_ntz,tick_id:bigint,price:double>, reports bigint, volume bigint"
 
 
 def _dates_of(batch: DataFrame) -> list:
@@ -59,20 +51,34 @@ def land_batch(batch: DataFrame, landed_path: str, late_after: int = LATE_AFTER_
     return dates
 
 
-def refresh_daily_close(spark: SparkSession, landed_path: str, close_path: str, dates: list) -> None:
-    """Recompute the closes of ``dates`` from the landed reports."""
-    if not dates:
-        return
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path).where(F.col("date").isin(dates))
-    daily = daily_close_of(landed).select(*CLOSE_SCHEMA.fieldNames())
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(close_path)
+def partial_closes(reports: DataFrame) -> DataFrame:
+    """Per instrument and day the last trade with a price, and how many reports of what size there are."""
+    trade = F.when(F.col("price").isNotNull(), F.struct("ts", "tick_id", "price"))
+    return reports.groupBy("isin", F.to_date("ts").alias("date")).agg(
+        F.max(trade).alias("last"), F.count("*").alias("reports"), F.sum("size").alias("volume")
     )
 
 
+def run_daily_close(feed: DataFrame, close_path: str, checkpoint: str, resent_within: str | None = None):
+    """Add all available reports of the feed to the closes at ``close_path``; returns the finished query.
+
+    Every ``tick_id`` is remembered for good, or only as long as a resend may take
+    (``resent_within``, like ``7 days`` of trading time), which bounds the state.
+    """
+    if resent_within is None:
+        new = feed.dropDuplicates(["tick_id"])
+    else:
+        timed = feed.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", resent_within)
+        new = timed.dropDuplicatesWithinWatermark(["tick_id"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        partial_closes(batch).write.mode("overwrite").parquet(f"{close_path}/batch={batch_id}")
+
+    query = new.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
 def trade_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """The trade feed: Parquet files landing in ``folder`` (matching ``glob``), read
     as a stream in arrival order."""
@@ -85,13 +91,11 @@ def trade_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", files_
 
 
 def run_landing(feed: DataFrame, landed_path: str, checkpoint: str, close_path: str | None = None):
-    """Start the landing stream (and the daily-close refresh when ``close_path``
-    is given) and run it over all available input; returns the finished query."""
+    """Run the landing stream over all available input, and then that of the daily
+    closes if ``close_path`` is given; returns the finished landing query."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        dates = land_batch(batch, landed_path)
-        if close_path is not None:
-            refresh_daily_close(batch.sparkSession, landed_path, close_path, dates)
+        land_batch(batch, landed_path)
 
     query = (
         feed.writeStream.foreachBatch(each)
@@ -100,6 +104,8 @@ def run_landing(feed: DataFrame, landed_path: str, checkpoint: str, close_path:
         .start()
     )
     query.awaitTermination()
+    if close_path is not None:
+        run_daily_close(feed, close_path, f"{checkpoint}-close")
     return query
 
 
@@ -109,7 +115,11 @@ def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
 
 
 def read_daily_close(spark: SparkSession, close_path: str) -> DataFrame:
-    return spark.read.schema(CLOSE_SCHEMA).parquet(close_path).select("isin", "date", "close", "trades", "volume")
+    """One row per instrument and day with reports. Days without any price saw no trade."""
+    parts = spark.read.schema(CLOSE_SCHEMA).parquet(close_path)
+    days = parts.groupBy("isin", "date").agg(F.max("last").alias("last"), F.sum("reports").alias("trades"), F.sum("volume").alias("volume"))
+    traded = F.col("last").isNotNull()
+    return days.select("isin", "date", F.col("last.price").alias("close"), *[F.when(traded, F.col(c)).otherwise(0).alias(c) for c in ("trades", "volume")])
 
 
 def tick_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -126,10 +136,7 @@ def tick_stream_daily_close(spark: SparkSession, data_dir: str, work_dir: str |
     from kurswerk.session import fresh_dir
 
     work_dir = work_dir or fresh_dir(spark, "tick-stream")
-    run_landing(
-        table_feed(spark, data_dir, "trade_ticks"),
-        f"{work_dir}/landed", f"{work_dir}/checkpoint", f"{work_dir}/daily_close",
-    )
+    run_daily_close(table_feed(spark, data_dir, "trade_ticks"), f"{work_dir}/daily_close", f"{work_dir}/checkpoint")
     return read_daily_close(spark, f"{work_dir}/daily_close")
 
 

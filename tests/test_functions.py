@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from kurswerk.functions import identifiers as ids
 from kurswerk.functions import text as tx
 from kurswerk.plans.prices import inflation_of
+from kurswerk.plans.prices import inflation_of
 
 
 def _one(spark, values, expr, ddl="s string"):
@@ -13,8 +14,8 @@ def _one(spark, values, expr, ddl="s string"):
 
 
 def test_decimal_comma(spark):
-    got = _one(spark, ["2,1", "+0,5", "-0,3", "...", "-", "1.234,5", "1d"], tx.parse_decimal_comma("s"))
-    assert got == [2.1, 0.5, -0.3, None, None, None, None]
+    got = _one(spark, ["2,1", "+0,5", "-0,3", "...", "-", "1.234,5", "1d", "2,1\n"], tx.parse_decimal_comma("s"))
+    assert got == [2.1, 0.5, -0.3, None, None, None, None, None]
 
 
 def test_grouped_int(spark):
@@ -82,3 +83,8 @@ def test_absolute_link(spark):
     df = spark.createDataFrame([("/a/1",), ("",), (None,)], "h string")
     got = [r[0] for r in df.select(tx.absolute_link(F.lit("https://h"), F.col("h"))).collect()]
     assert got == ["https://h/a/1", "", None]
+
+
+def test_inflation_needs_whole_month_codes(spark):
+    rows = spark.createDataFrame([("2020", "MONAT02", "1,5"), ("2020", "MONAT03\n", "1,5"), ("2020\n", "MONAT04", "1,5")], "zeit string, month_code string, yoy_change_pct string")
+    assert [(str(r.date), r.inflation_rate) for r in inflation_of(rows).collect()] == [("2020-02-01", 0.015)]

@@ -49,5 +49,9 @@ def test_tick_stream_restart_late_and_resent(spark, tmp_dir):
         ("B", "2024-01-02"): (5.0, 1, 10),
         ("A", "2024-01-03"): (20.0, 1, 10),
     }
+    # the bounded memory of resends gives the same closes here, and a rerun without new files changes nothing
+    for _ in range(2):
+        st.run_daily_close(st.trade_feed(spark, feed, "*.parquet"), f"{work}/bounded", f"{work}/bounded-ckpt", "7 days")
+    assert sorted(st.read_daily_close(spark, f"{work}/bounded").collect()) == sorted(st.read_daily_close(spark, f"{work}/close").collect())
     late = {r.tick_id: r.late for r in landed.collect()}
     assert late[4] and late[6] and not late[1]
