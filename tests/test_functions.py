@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from kurswerk.functions import identifiers as ids
 from kurswerk.functions import text as tx
 from kurswerk.plans.prices import inflation_of
-from kurswerk.plans.prices import inflation_of
 
 
 def _one(spark, values, expr, ddl="s string"):
