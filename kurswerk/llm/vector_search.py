@@ -1,6 +1,7 @@
 """Nearest vectors by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample; every vector goes to a leaf. A query walks
+The tree is fitted on a sample that grows with the square root of the table, from
+``LEAST_SAMPLE`` to ``MOST_SAMPLE`` vectors, and its leaves with it; every vector goes to a leaf. A query walks
 the tree best bin first: a priority queue holds open branches by the inner product
 to expect in them, and leaves are visited until enough are found. How many are
 enough is calibrated: the true neighbours of ``CALIBRATION_QUERIES`` queries are
@@ -14,6 +15,7 @@ and one of queries.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from kurswerk.session import materialize, ship_package
 from kurswerk.sources.tables import read_table
 
-SAMPLE = 16384
+LEAST_SAMPLE, MOST_SAMPLE = 1 << 14, 1 << 17
 BRANCHES = 8
 LEAF_SAMPLE = 96
 CALIBRATION_QUERIES = 200
@@ -134,25 +136,26 @@ def _packed(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[tuple[pa.
 def _visits_needed(points: DataFrame, tree: Tree, queries: DataFrame, k: int, recall: float) -> int:
     """Widen the number of leaves visited until the calibration queries reach the recall."""
     chosen = queries.orderBy(F.xxhash64("point"), "point").limit(CALIBRATION_QUERIES).select("point", "v").collect()
-    asked = np.array([r.v for r in chosen])
-    shared = points.sparkSession.sparkContext.broadcast((tree, asked))
+    asked, own = np.array([r.v for r in chosen]), np.array([r.point for r in chosen])
+    shared = points.sparkSession.sparkContext.broadcast((tree, asked, own))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, wanted = shared.value
+        known, wanted, own = shared.value
         for batch, rows, leaf in _packed(batches, known):
             scores = wanted @ rows.T
+            scores[own[:, None] == batch.column(0).to_numpy()] = -np.inf  # a vector isn't its own neighbour
             best = _best(scores, batch.column(0).to_numpy(), k)
             query = np.repeat(np.arange(len(wanted)), best.shape[1])
             columns = [query, leaf[best.ravel()], np.take_along_axis(scores, best, 1).ravel()]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["query", "leaf", "score"])
 
-    found = points.select("point", "v").mapInArrow(nearest, "query long, leaf long, score double")
+    found = points.select("point", "v").mapInArrow(nearest, "query long, leaf long, score double").where(F.col("score") > float("-inf"))
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
     true = found.withColumn("place", place).where(F.col("place") <= k).select("query", "leaf").collect()
     order = [{leaf: i for i, leaf in enumerate(tree.visits(q))} for q in asked]
     reached = np.array([order[r.query][r.leaf] for r in true])
     visits = 1
-    while (reached < visits).mean() < recall:
+    while len(reached) and (reached < visits).mean() < recall:
         visits += 1
     return visits
 
@@ -170,11 +173,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: fl
     points = materialize(points, "points")
     asked = materialize(keyed.where(queries), "queries")
     asking = points.join(asked.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi")
-    sample = [r.v for r in points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE).select("v").collect()]
-    result = "query_id long, rank int, vec_id long, score double"
-    if not sample or asking.isEmpty():
-        return spark.createDataFrame([], result)
-    tree = Tree(np.array(sample))
+    size = min(max(LEAST_SAMPLE, 16 * math.isqrt(points.count())), MOST_SAMPLE)
+    sample = points.orderBy(F.xxhash64("point"), "point").limit(size).select("v").toArrow()["v"].combine_chunks()
+    if not len(sample) or asking.isEmpty():
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    tree = Tree(sample.flatten().to_numpy().reshape(len(sample), -1))
     visits = _visits_needed(points, tree, asking, k, recall)
     shared = spark.sparkContext.broadcast(tree)
 
