@@ -180,8 +180,10 @@ def judge(rows: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
 
     The text is replaced by its counts. Null strata form a stratum. Of several
     labels for one document the best counts; labels without a document or a
-    value are ignored. Repeated rows are judged alike.
+    value are ignored. Repeated rows are judged alike. Older columns of the names
+    of results are replaced.
     """
+    rows = rows.drop(*_STATISTICS, "oddity", "base_failed", "kept", "cutoff")
     measured = materialize(with_statistics(rows).withColumn("base_failed", fails_limits()), "quality-rules")
     marks = labels.where("quality IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").alias("quality"))
     held = measured.where("NOT base_failed").select("doc_id", "stratum", "oddity")

@@ -353,3 +353,16 @@ def test_filter_gives_counts_back_and_grows(spark):
         assert model.least == 1 and (found >= true).all() and (found == true).mean() > 0.95
         entries = sum(r.level for r in rows)
         assert entries <= len(model.data) <= entries + 256 * 129  # a byte each, and a little room per segment
+
+
+def test_older_result_columns_are_replaced(spark):
+    rows = spark.createDataFrame([(i, f"{prose(i, 60)}", "aa", 1) for i in range(4)], "doc_id long, text string, lang string, quality int")
+    older = {c: F.lit("older") for c in ("n_words", "kept", "score", "lang_pred", "ids", "decoded", "n_tokens")}
+    old = rows.withColumns(older)
+    judged = quality_rules.judge(old.withColumn("stratum", F.col("lang")), rows.select("doc_id", "quality"))
+    assert {r.n_words for r in judged.collect()} == {60}
+    named = language_id.with_language(old, language_id.fit_languages(rows))
+    assert {(r.lang_pred, r.n_words) for r in named.collect()} == {("aa", "older")}
+    assert all(r.score < 0 and r.n_tokens == 61 for r in language_model.score_texts(old, rows).collect())
+    assert all(0 <= r.score <= 1 for r in quality_classifier.with_quality(old, quality_classifier.fit_classifier(rows)).collect())
+    assert all(isinstance(r.ids, (bytes, bytearray)) for r in encoding.encode(old, read_tokenizer()).collect())
