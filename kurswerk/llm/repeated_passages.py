@@ -250,18 +250,24 @@ def _spans_in(table: pa.Table) -> pa.Table:
     return pa.table({"k1": k1, "k2": k2, "start": anchor - far[at], "end": anchor - near[at] + PASSAGE})
 
 
+def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with the number ``n`` of such rows.
+
+    The most common keys, fewer than ``COMMON`` of them, go to every task, so none of them fills one.
+    """
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
+    common = F.broadcast(counts.where(F.col("n") > rows.count() / COMMON))
+    rest = rows.join(common, key, "left_anti").join(counts.hint("merge"), key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``k1``, ``k2`` and ``spans`` (``start`` and ``end`` in bytes) of texts with repeated passages.
 
     ``texts`` has ``text`` and its key ``k1``, ``k2``, equal for equal texts. Spans may overlap.
     """
     anchors = materialize(texts.mapInArrow(_beginnings, "k1 long, k2 long, place int, beginning long"), "anchors")
-    counts = materialize(anchors.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1"), "beginnings")
-    # the most common beginnings, fewer than COMMON of them, go to every task, so none of them fills one
-    common = F.broadcast(counts.where(F.col("n") > anchors.count() / COMMON))
-    rest = anchors.join(common, "beginning", "left_anti").join(counts.hint("merge"), "beginning")
-    repeated = anchors.join(common, "beginning").unionByName(rest)
-    places = repeated.groupBy(*_KEY).agg(
+    places = repeated_rows(anchors, "beginning").groupBy(*_KEY).agg(
         F.collect_set(F.when(F.col("n") <= HOT, F.col("place"))).alias("places"), F.collect_set(F.when(F.col("n") > HOT, F.col("place"))).alias("hot")
     )
     places = materialize(places, "repeated-anchors")
@@ -314,9 +320,8 @@ def hot_spans(chosen: DataFrame) -> DataFrame:
                 keys = [batch.column(i).take(pa.array(row + part.first)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(start - part.offsets[row]), pa.array(hashes)], [*_KEY, "start", "passage"])
 
-    found = chosen.mapInArrow(passages, "k1 long, k2 long, start long, passage long")
-    twice = found.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
-    return found.join(twice.hint("merge"), "passage").select(*_KEY, "start", (F.col("start") + PASSAGE).alias("end"))
+    found = materialize(chosen.mapInArrow(passages, "k1 long, k2 long, start long, passage long"), "hot-passages")
+    return repeated_rows(found, "passage").select(*_KEY, "start", (F.col("start") + PASSAGE).alias("end"))
 
 
 def without_repeats(rows: DataFrame, text: str = "text") -> DataFrame:
