@@ -1,9 +1,8 @@
 """File scans and sinks: snapshot CSVs, statistics exports, JSON stores, saved pages.
 
-A "file" written by Spark is a folder of part files; a snapshot CSV named
-``<snapshot_id>_xetra.csv`` is such a folder, and reading by the pattern
-``*_xetra.csv`` selects those folders. The file name is kept as lineage
-through ``_metadata.file_path``.
+Snapshots are CSV files named ``<snapshot_id>_xetra.csv``, or folders of that name
+when Spark wrote one alone; reading by the pattern ``*_xetra.csv`` selects both. The
+file name is kept as lineage through ``_metadata.file_path``.
 
 CSV writes keep fields byte for byte: fields are quoted when needed with ``"``
 escaped by doubling, leading and trailing spaces are not trimmed (Spark trims
@@ -12,6 +11,8 @@ on write by default), and empty strings stay distinct from nulls.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,12 +147,29 @@ def read_snapshot_csvs(spark: SparkSession, folder: str, pattern: str = "*_xetra
 
 
 def write_snapshot_csvs(df: DataFrame, folder: str, suffix: str = "_xetra.csv") -> list[str]:
-    """Write every snapshot of ``df`` as its own CSV file; returns the paths.
+    """Write every snapshot of ``df`` as one CSV file named ``<snapshot_id><suffix>``; returns the paths.
 
-    Only the distinct snapshot ids (one per crawl run) reach the driver.
+    One job writes all of them to a hidden folder beside, from which they are moved to their
+    names. Only the distinct snapshot ids (one per crawl run) reach the driver. A snapshot that
+    was written before is an error, and is left as it is.
     """
-    ids = sorted(r[0] for r in df.select("snapshot_id").distinct().collect())
-    return [write_snapshot_csv(df.where(F.col("snapshot_id") == i), folder, i, suffix) for i in ids]
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    ids = sorted(r[0] for r in df.select("snapshot_id").distinct().dropna().collect())
+    paths = [f"{folder.rstrip('/')}/{i}{suffix}" for i in ids]
+    if taken := [p for p in paths if path_exists(spark, p)]:
+        raise FileExistsError(f"snapshots already written: {taken}")
+    numbers = spark.createDataFrame(list(enumerate(ids)), "number int, snapshot_id string")
+    staged = f"{folder.rstrip('/')}/.snapshots-{uuid.uuid4().hex}"
+    rows = df.join(numbers, "snapshot_id").select("isin", "stock", "number").repartition("number")
+    rows.write.partitionBy("number").options(**CSV_WRITE_OPTIONS).csv(staged)
+    fs = hadoop.Path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for number, path in enumerate(paths):
+        [part] = fs.globStatus(hadoop.Path(f"{staged}/number={number}/part-*"))
+        if not fs.rename(part.getPath(), hadoop.Path(path)):
+            raise OSError(f"could not move a snapshot to {path}")
+    fs.delete(hadoop.Path(staged), True)
+    return paths
 
 
 def write_stage(df: DataFrame, folder: str, partition_col: str = "snapshot_id") -> None:

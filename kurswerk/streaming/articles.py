@@ -7,7 +7,8 @@ by ``fetched_at`` (ties: smaller ``capture_id``), and appends it unless the link
 was in the store at start or an equal or earlier capture of it was emitted. So
 files may arrive in any order: an earlier capture that comes late replaces the
 later one when the emitted table is read. That table is the state: reprocessing
-a batch after a failure or restart adds nothing.
+a batch after a failure or restart adds nothing. It is dealt into folders by link, as
+are the stored links, and a batch reads only the folders of its own links.
 """
 
 from __future__ import annotations
@@ -20,12 +21,16 @@ from kurswerk.functions.text import repair_encoding
 from kurswerk.operators import pages as pg
 from kurswerk.operators.parsers import ARTICLE_FIELDS, parse_article
 from kurswerk.plans.articles import STORE_COLUMNS
+from kurswerk.session import fresh_dir
 from kurswerk.sources.files import path_exists, table_feed
+from kurswerk.sources.links import append_by_link, read_by_link, touched_buckets
 from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA, SCHEMAS
 
 EMITTED_SCHEMA = T.StructType(
     ARTICLE_STORE_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("capture_id", T.LongType())]
 )
+STORED_SCHEMA = "link_article string"
+ASSIGNED_SCHEMA = "link_article string, isin string"
 
 
 def _capture() -> Column:
@@ -46,30 +51,30 @@ def counting_captures(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(batch: DataFrame, store: DataFrame, assigned: DataFrame, emitted_path: str) -> None:
+def ingest_batch(batch: DataFrame, stored_path: str, assigned_path: str, emitted_path: str) -> None:
     """One micro-batch: append the earliest counting capture of each link that
-    is not stored, unless one as early was emitted before.
+    is not stored, unless one as early was emitted before. All three paths hold
+    tables by link: what is stored, the ISIN of each link, and what was emitted.
 
     Known captures are removed on narrow columns first, so only pages that may
     be emitted are fetched by ``capture_id`` and parsed.
     """
     spark = batch.sparkSession
-    pages = pg.usable(batch).where(pg.is_kind(pg.ARTICLE_URL))
-    keys = pages.select("url", "capture_id", "fetched_at").join(
-        store.select(F.col("link_article").alias("url")), "url", "left_anti"
-    )
-    if path_exists(spark, emitted_path):
-        done = spark.read.schema(EMITTED_SCHEMA).parquet(emitted_path)
-        done = done.groupBy(F.col("link_article").alias("url")).agg(F.min(_capture()).alias("seen"))
-        keys = keys.join(done, "url", "left").where(F.col("seen").isNull() | (_capture() < F.col("seen")))
-    keys = keys.select("capture_id")
+    articles = batch.where(pg.is_kind(pg.ARTICLE_URL))
+    buckets = touched_buckets(articles, "url")
+    store = read_by_link(spark, stored_path, STORED_SCHEMA, buckets)
+    done = read_by_link(spark, emitted_path, "link_article string, fetched_at timestamp_ntz, capture_id bigint", buckets)
+    done = done.groupBy(F.col("link_article").alias("url")).agg(F.min(_capture()).alias("seen"))
+    pages = pg.usable(articles)
+    keys = pages.select("url", "capture_id", "fetched_at").join(store.toDF("url"), "url", "left_anti")
+    keys = keys.join(done, "url", "left").where(F.col("seen").isNull() | (_capture() < F.col("seen"))).select("capture_id")
     ok = counting_captures(pages.join(keys, "capture_id", "left_semi")).where(F.col("error").isNull())
     first = ok.groupBy("url").agg(
         F.min_by(F.struct("timestamp", "headline", "teaser", "content_html", "fetched_at", "capture_id"), _capture()).alias("a")
     )
     rows = first.select(F.col("url").alias("link_article"), "a.*")
-    rows = rows.join(assigned, "link_article", "left").select(*EMITTED_SCHEMA.fieldNames())
-    rows.write.mode("append").parquet(emitted_path)
+    assigned = read_by_link(spark, assigned_path, ASSIGNED_SCHEMA, buckets)
+    append_by_link(rows.join(assigned, "link_article", "left").select(*EMITTED_SCHEMA.fieldNames()), emitted_path)
 
 
 def capture_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -82,10 +87,16 @@ def capture_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", file
 
 
 def run_ingest_stream(feed: DataFrame, store: DataFrame, assigned: DataFrame, emitted_path: str, checkpoint: str):
-    """Run the ingestion stream over all available captures."""
+    """Run the ingestion stream over all available captures.
+
+    ``store`` has the ``link_article`` of stored articles, ``assigned`` the ``isin`` of each link.
+    """
+    known = fresh_dir(feed.sparkSession, "article-stream-links")
+    append_by_link(store.select("link_article"), f"{known}/stored")
+    append_by_link(assigned.select("link_article", "isin"), f"{known}/assigned")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, store, assigned, emitted_path)
+        ingest_batch(batch, f"{known}/stored", f"{known}/assigned", emitted_path)
 
     query = (
         feed.writeStream.foreachBatch(each)
@@ -109,7 +120,7 @@ def article_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     """Stream the captures, storing each article link once ever; returns the
     emitted rows after all captures have been read."""
     from kurswerk.plans import news as nw
-    from kurswerk.session import fresh_dir, ship_package
+    from kurswerk.session import ship_package
     from kurswerk.sources.tables import read_table
 
     ship_package(spark)
@@ -117,8 +128,6 @@ def article_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     captures = read_table(spark, data_dir, "page_captures")
     index, _ = nw.index_of(captures)
     assigned = nw.assigned_isin(index)
-    assigned.write.mode("overwrite").parquet(f"{work_dir}/assigned")
-    assigned = spark.read.parquet(f"{work_dir}/assigned")
     store = read_table(spark, data_dir, "article_store").select("link_article")
     run_ingest_stream(
         table_feed(spark, data_dir, "page_captures"),
