@@ -89,6 +89,8 @@ class Tokenizers:
         """Encode pieces of text not met before; ``sound`` are those whose tokens give back their bytes."""
         texts = [p.decode() for p in pieces.to_pylist()]
         found = [list(map(self.first.encode_ordinary, texts)), self.second.encode([t[1:] for t in texts], num_threads=1)]
+        if " " in texts:  # a text's last space; the second tokenizer puts none before an empty text
+            found[1][texts.index(" ")] = [self.second.piece_to_id("▁")]
         lists = [pa.array(ids, pa.list_(pa.int32())) for ids in found]
         sound = pa.array(np.ones(len(texts), bool))
         for tokens, ids in zip(self.tokens, lists, strict=True):
