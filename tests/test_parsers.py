@@ -1,7 +1,10 @@
 """Page parsers on small hand-written pages (made up for the tests)."""
 
+import pyarrow as pa
+
 from kurswerk.operators import parsers as ps
 from kurswerk.operators._dom import parse
+from kurswerk.operators.pages import page_slices
 
 LISTING = """
 <div class="results">1.234 Ergebnisse</div>
@@ -109,3 +112,12 @@ def test_malformed_markup():
     root = parse(html)
     assert root.text() == "one twothree<x>"
     assert root.find("div").text() == "one twothree"
+
+
+def test_pages_are_parsed_in_slices():
+    pages = ["x" * 400, None, "ü" * 300, "y" * 5000, "", "z"]
+    batch = pa.record_batch({"n": range(6), "html": pages})
+    parts = [p.to_pydict() for p in page_slices(batch, "html", 1000)]
+    assert [p["n"] for p in parts] == [[0, 1, 2], [3], [4, 5]]
+    assert [page for p in parts for page in p["html"]] == pages
+    assert not list(page_slices(batch.slice(0, 0), "html"))
