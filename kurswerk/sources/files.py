@@ -62,10 +62,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def table_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table as a stream of its files: the part files of a folder, or the one file it is."""
+def table_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A table as a stream of its files: the part files of a folder, or the one file it is.
+
+    A batch takes as many files as ``batch_bytes`` allows, and at least one, so their number
+    grows with the data and not with the files that it came in.
+    """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_folder(spark, path):
         return reader.option("pathGlobFilter", "*.parquet").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

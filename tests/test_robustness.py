@@ -11,8 +11,10 @@ from kurswerk.functions.text import repair_encoding, repair_encoding_lossy
 from kurswerk.operators import _dom
 from kurswerk.plans.ticks import delay_seconds, minute_of
 from kurswerk.sources.files import table_feed, with_row_index
+from kurswerk.sources.tables import SCHEMAS
 from kurswerk.streaming import articles as stream
 from kurswerk.streaming import ticks as tick_stream
+from kurswerk.streaming.alerts import price_alerts_stream
 
 
 def test_text_with_a_final_line_separator_is_kept(spark):
@@ -65,6 +67,26 @@ def test_tick_stream_reads_a_table_of_part_files(spark, sf001, tmp_dir):
     assert landed.count() == ticks.select("tick_id").distinct().count()
 
 
+@pytest.mark.parametrize("query", [tick_stream.tick_stream_dedup, tick_stream.tick_stream_daily_close, price_alerts_stream])
+def test_small_files_of_trades_share_a_batch(spark, tmp_dir, query):
+    at = datetime(2024, 5, 3, 9)
+    for number in range(4):
+        trade = spark.createDataFrame([(number, "XX0000000001", at, 10.0 + number, 5, at)], SCHEMAS["trade_ticks"])
+        trade.repartition(1).write.mode("append").parquet(f"{tmp_dir}/trade_ticks.parquet")
+    assert query(spark, tmp_dir, f"{tmp_dir}/work").count() == {"tick_stream_dedup": 4, "tick_stream_daily_close": 1}.get(query.__name__, 0)
+    assert "1" not in os.listdir(f"{tmp_dir}/work/checkpoint/offsets")
+
+
+def test_small_files_of_captures_share_a_batch(spark, tmp_dir):
+    page = "<div class='single-article'><h1>h</h1></div><div class='teaser teaser-snapshot'><div>t</div></div>"
+    for number in range(3):
+        row = (number, f"https://news.example/artikel/a-{number}", 200, datetime(2024, 5, 4), page)
+        spark.createDataFrame([row], SCHEMAS["page_captures"]).repartition(1).write.mode("append").parquet(f"{tmp_dir}/page_captures.parquet")
+    spark.createDataFrame([], SCHEMAS["article_store"]).write.parquet(f"{tmp_dir}/article_store.parquet")
+    assert stream.article_ingest_stream(spark, tmp_dir, f"{tmp_dir}/work").count() == 3
+    assert "1" not in os.listdir(f"{tmp_dir}/work/checkpoint/offsets")
+
+
 def test_article_stream_keeps_the_earliest_capture_of_files_in_any_order(spark, tmp_dir):
     page = '<div class="row news-snapshot"><h1>{0}</h1></div><div class="teaser teaser-snapshot"><div>t</div></div><div id="news-container"><p>{0}</p></div>'
     schema = "capture_id long, url string, status int, fetched_at timestamp_ntz, html string"
