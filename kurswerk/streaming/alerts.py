@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from kurswerk.plans.volatility import sound_price
-from kurswerk.session import fresh_dir, ship_package
+from kurswerk.session import fresh_dir, ship_package, state_session
 from kurswerk.sources.files import table_feed
 
 DAY = 86_400_000_000  # microseconds
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TRADE_SCHEMA = "isin string, time bigint, tick_id bigint, price double"
 CHANGE_SCHEMA = "isin string, day int, tick_id bigint, time bigint, price double, reference_price double"
 
@@ -127,7 +126,7 @@ class AlertKeeper(StatefulProcessor):
 def run_alerts(feed: DataFrame, alerts_path: str, checkpoint: str, move_pct: float = 1):
     """Deliver alert changes for all available reports of the feed; returns the finished query.
 
-    The feed's session must use a state store that keeps several states per key (see ``alert_session``).
+    The feed's session must use a state store that keeps several states per key (see ``state_session``).
     A change without ``tick_id`` withdraws the day's alert.
     """
     ship_package(feed.sparkSession)
@@ -163,21 +162,13 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     )
 
 
-def alert_session(spark: SparkSession) -> SparkSession:
-    """A session beside the given one whose streams keep several states per key; other streams keep their state store."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    return session
-
-
 def price_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, move_pct: float = 1) -> DataFrame:
     """Per instrument and day the first trade at least ``move_pct`` percent away from the last price of the trading day before.
 
     The feed is read as a stream; run again with the same ``work_dir``, it goes on where it stopped.
     """
     work_dir = work_dir or fresh_dir(spark, "price-alerts")
-    feed = table_feed(alert_session(spark), data_dir, "trade_ticks")
+    feed = table_feed(state_session(spark), data_dir, "trade_ticks")
     run_alerts(feed, f"{work_dir}/alerts", f"{work_dir}/checkpoint", move_pct)
     return read_alerts(spark, f"{work_dir}/alerts")
 

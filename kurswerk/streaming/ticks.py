@@ -133,10 +133,11 @@ def tick_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def tick_stream_daily_close(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily closes maintained from the trade feed; returns the close table."""
-    from kurswerk.session import fresh_dir
+    from kurswerk.session import fresh_dir, state_session
 
     work_dir = work_dir or fresh_dir(spark, "tick-stream")
-    run_daily_close(table_feed(spark, data_dir, "trade_ticks"), f"{work_dir}/daily_close", f"{work_dir}/checkpoint")
+    feed = table_feed(state_session(spark), data_dir, "trade_ticks")  # as many states as there are reports
+    run_daily_close(feed, f"{work_dir}/daily_close", f"{work_dir}/checkpoint")
     return read_daily_close(spark, f"{work_dir}/daily_close")
 
 
