@@ -23,7 +23,7 @@ from kurswerk.operators.parsers import ARTICLE_FIELDS, parse_article
 from kurswerk.plans.articles import STORE_COLUMNS
 from kurswerk.session import fresh_dir
 from kurswerk.sources.files import path_exists, table_feed
-from kurswerk.sources.links import append_by_link, read_by_link, touched_buckets
+from kurswerk.sources.links import append_by_link, in_buckets, read_by_link, table_by_link, touched_buckets
 from kurswerk.sources.tables import ARTICLE_STORE_SCHEMA, SCHEMAS
 
 EMITTED_SCHEMA = T.StructType(
@@ -51,10 +51,11 @@ def counting_captures(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(batch: DataFrame, stored_path: str, assigned_path: str, emitted_path: str) -> None:
+def ingest_batch(batch: DataFrame, store: DataFrame, assigned: DataFrame, emitted_path: str) -> None:
     """One micro-batch: append the earliest counting capture of each link that
-    is not stored, unless one as early was emitted before. All three paths hold
-    tables by link: what is stored, the ISIN of each link, and what was emitted.
+    is not stored, unless one as early was emitted before. ``store`` has the
+    ``link_article`` of stored articles and ``assigned`` the ``isin`` of each link; of
+    tables by link only the folders that the batch needs are read.
 
     Known captures are removed on narrow columns first, so only pages that may
     be emitted are fetched by ``capture_id`` and parsed.
@@ -62,7 +63,7 @@ def ingest_batch(batch: DataFrame, stored_path: str, assigned_path: str, emitted
     spark = batch.sparkSession
     articles = batch.where(pg.is_kind(pg.ARTICLE_URL))
     buckets = touched_buckets(articles, "url")
-    store = read_by_link(spark, stored_path, STORED_SCHEMA, buckets)
+    store = in_buckets(store, buckets).select("link_article")
     done = read_by_link(spark, emitted_path, "link_article string, fetched_at timestamp_ntz, capture_id bigint", buckets)
     done = done.groupBy(F.col("link_article").alias("url")).agg(F.min(_capture()).alias("seen"))
     pages = pg.usable(articles)
@@ -73,8 +74,7 @@ def ingest_batch(batch: DataFrame, stored_path: str, assigned_path: str, emitted
         F.min_by(F.struct("timestamp", "headline", "teaser", "content_html", "fetched_at", "capture_id"), _capture()).alias("a")
     )
     rows = first.select(F.col("url").alias("link_article"), "a.*")
-    assigned = read_by_link(spark, assigned_path, ASSIGNED_SCHEMA, buckets)
-    append_by_link(rows.join(assigned, "link_article", "left").select(*EMITTED_SCHEMA.fieldNames()), emitted_path)
+    append_by_link(rows.join(in_buckets(assigned, buckets), "link_article", "left").select(*EMITTED_SCHEMA.fieldNames()), emitted_path)
 
 
 def capture_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -96,7 +96,8 @@ def run_ingest_stream(feed: DataFrame, store: DataFrame, assigned: DataFrame, em
     append_by_link(assigned.select("link_article", "isin"), f"{known}/assigned")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, f"{known}/stored", f"{known}/assigned", emitted_path)
+        stored = table_by_link(batch.sparkSession, f"{known}/stored", STORED_SCHEMA)
+        ingest_batch(batch, stored, table_by_link(batch.sparkSession, f"{known}/assigned", ASSIGNED_SCHEMA), emitted_path)
 
     query = (
         feed.writeStream.foreachBatch(each)
