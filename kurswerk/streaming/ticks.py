@@ -47,7 +47,8 @@ def land_batch(batch: DataFrame, landed_path: str, late_after: int = LATE_AFTER_
     if path_exists(spark, landed_path):
         seen = spark.read.schema(LANDED_SCHEMA).parquet(landed_path).where(F.col("date").isin(dates))
         rows = rows.join(seen.select("date", "tick_id"), ["date", "tick_id"], "left_anti")
-    rows.write.mode("append").partitionBy("date").parquet(landed_path)
+    # a date's reports come together first, or every task would write a file for every date
+    rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(landed_path)
     return dates
 
 

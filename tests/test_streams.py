@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from kurswerk.sources.tables import SCHEMAS
 from kurswerk.streaming import ticks as st
 
 T0 = datetime(2024, 1, 2, 9, 0, 0)
@@ -55,3 +56,16 @@ def test_tick_stream_restart_late_and_resent(spark, tmp_dir):
     assert sorted(st.read_daily_close(spark, f"{work}/bounded").collect()) == sorted(st.read_daily_close(spark, f"{work}/close").collect())
     late = {r.tick_id: r.late for r in landed.collect()}
     assert late[4] and late[6] and not late[1]
+
+
+def test_a_batch_lands_one_file_per_date(spark, tmp_dir):
+    rows = [_tick(i, "A", 60 * 24 * (i % 5), 10.0 + i) for i in range(200)]
+    batch = spark.createDataFrame(rows, SCHEMAS["trade_ticks"]).repartition(4)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # few rows would end up in one task
+    try:
+        st.land_batch(batch, f"{tmp_dir}/landed")
+    finally:
+        spark.conf.unset(joined)
+    landed = [name for _, _, names in os.walk(f"{tmp_dir}/landed") for name in names if name.endswith(".parquet")]
+    assert len(landed) == 5 and st.read_landed(spark, f"{tmp_dir}/landed").count() == 200
