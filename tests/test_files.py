@@ -53,3 +53,15 @@ def test_saved_pages_charsets(spark, tmp_dir):
             fh.write(text.encode(enc))
     got = files.read_saved_pages(spark, tmp_dir, {"%1.html": "windows-1252", "%3.html": "utf-8-sig"})
     assert {r.url: r.html for r in got.collect()} == {k: v[0] for k, v in pages.items()}
+
+
+def test_many_small_saved_pages_share_a_task(spark, tmp_dir):
+    for number in range(600):
+        folder = os.path.join(tmp_dir, str(number % 3))
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{number}.html"), "w", encoding="utf-8") as out:
+            out.write(f"<p>Größe {number}</p>\r\n")
+    pages = files.read_saved_pages(spark, tmp_dir, subfolders=True)
+    assert {(r.url, r.html) for r in pages.collect()} == {(f"{n}.html", f"<p>Größe {n}</p>\r\n") for n in range(600)}
+    assert pages.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert files.read_saved_pages(spark, tmp_dir).count() == 0
