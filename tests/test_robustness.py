@@ -5,10 +5,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kurswerk.functions.identifiers import isin_is_valid, snapshot_time
 from kurswerk.functions.text import repair_encoding, repair_encoding_lossy
 from kurswerk.operators import _dom
+from kurswerk.operators import pages as pg
 from kurswerk.plans.ticks import delay_seconds, minute_of
 from kurswerk.sources.files import table_feed, with_row_index
 from kurswerk.sources.tables import SCHEMAS
@@ -60,6 +62,23 @@ def test_row_index_is_dense_over_many_partitions(spark):
     assert ordered == [r.link for r in df.orderBy("link").limit(50).collect()]
 
 
+def test_pages_of_a_kind_that_lie_together_are_parsed_by_several_tasks(spark):
+    def task_of(html):
+        from pyspark import TaskContext
+
+        return {"task": TaskContext.get().partitionId()}
+
+    # eight splits, the first of which holds all news pages
+    url = F.concat(F.when(F.col("id") < 50, "https://a.example/news/").otherwise("https://a.example/artikel/"), "id")
+    captures = spark.range(0, 400, 1, 8).select(
+        F.col("id").alias("capture_id"), url.alias("url"), F.lit(200).alias("status"), F.lit(datetime(2024, 5, 4)).alias("fetched_at"), F.lit("<p>").alias("html")
+    )
+    fields = T.StructType([T.StructField("task", T.IntegerType())])
+    for parsed in (pg.parse_usable(captures, pg.NEWS_URL, task_of, fields), pg.parse_usable_kinds(captures, {"news": (pg.NEWS_URL, task_of, fields)})):
+        assert parsed.agg(F.count("*"), F.count_distinct("url")).first()[:] == (50, 50)
+        assert parsed.select("task").distinct().count() >= 4
+
+
 def test_tick_stream_reads_a_table_of_part_files(spark, sf001, tmp_dir):
     ticks = spark.read.parquet(os.path.join(sf001, "trade_ticks.parquet")).limit(3000)
     ticks.repartition(3).write.parquet(os.path.join(tmp_dir, "trade_ticks.parquet"))
