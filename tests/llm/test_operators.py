@@ -252,6 +252,33 @@ def test_ngrams_beyond_the_filter_are_looked_up(spark, documents):
             assert row.score == pytest.approx(whole[row.doc_id], rel=0.02)
 
 
+def test_a_model_in_blocks_gives_the_same_counts(spark, documents, monkeypatch):
+    rows = documents.select("doc_id", "text", F.lower("text").alias("copy"))
+    rows = rows.union(rows.limit(5))
+    training = documents.where("doc_id % 3 <> 1")
+    exact = ["doc_id", "copy", "n_tokens", "n_known", "train_tokens", F.round("base_score", 6)]
+    whole = language_model.score_texts(rows, training).select(*exact)
+    monkeypatch.setattr(language_model, "_SLICE", 12)
+    monkeypatch.setattr(language_model, "_BLOCK", 9)
+    parts = language_model.score_texts(rows, training, most_entries=1).select(*exact)
+    assert Counter(map(tuple, parts.collect())) == Counter(map(tuple, whole.collect()))
+
+
+def test_a_model_in_blocks_takes_less_room_than_its_texts(spark):
+    # made-up texts whose pairs are nearly all rare
+    draw = random.Random(8)
+    texts = [" ".join(f"{draw.randrange(2000):x}" for _ in range(1000)) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def held():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = held()
+    assert language_model.score_texts(rows, rows, most_entries=1).count() == 200
+    assert 0 < held() - before < sum(map(len, texts))
+
+
 def test_probabilities_add_up_to_at_most_one(spark):
     # made-up texts with frequent and rare words
     draw = random.Random(6)
